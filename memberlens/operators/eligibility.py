@@ -43,10 +43,6 @@ LEGACY_RULES = Rules(order_types=None, statuses=(15,))
 LEGACY_TYPE1_RULES = Rules(order_types=None, statuses=(15,), member_type="1")
 
 
-def _true(cond: Column) -> Column:
-    return F.coalesce(cond, F.lit(False))
-
-
 def member_filter(as_of: str, rules: Rules = DEFAULT_RULES) -> Column:
     if rules.member_type is not None:
         type_ok = F.col("type") == F.lit(rules.member_type)
@@ -56,7 +52,7 @@ def member_filter(as_of: str, rules: Rules = DEFAULT_RULES) -> Column:
             & (F.col("is_member_bg") == 0)
             & ~F.col("_id").isin(*rules.excluded_ids)
             & (F.col("date_created_ist") <= F.lit(iso(as_of)).cast("date")))
-    return _true(cond)
+    return cond
 
 
 def order_filter(as_of: str, rules: Rules = DEFAULT_RULES) -> Column:
@@ -65,7 +61,7 @@ def order_filter(as_of: str, rules: Rules = DEFAULT_RULES) -> Column:
             & (F.col("order_date_ist") <= F.lit(iso(as_of))))
     if rules.order_types is not None:
         cond = cond & F.col("order_type").isin(*rules.order_types)
-    return _true(cond)
+    return cond
 
 
 def eligible_members(members: DataFrame, as_of: str | None, rules: Rules = DEFAULT_RULES) -> DataFrame:

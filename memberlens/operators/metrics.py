@@ -18,9 +18,15 @@ from memberlens.operators.eligibility import (DEFAULT_RULES, Rules, eligible_mem
 METRIC_COLUMNS = ["member_id", "total_payable_amount", "order_count", "diff_in_date"]
 
 
-def days_since(last_date_text, as_of: str):
-    """Whole days from an ISO date text column to ``as_of``."""
-    return F.datediff(F.lit(iso(as_of)).cast("date"), parse_iso_date(last_date_text))
+def days_since(last_date, as_of: str):
+    """Whole days from a date column to ``as_of``."""
+    return F.datediff(F.lit(iso(as_of)).cast("date"), last_date)
+
+
+def order_day():
+    """The order date parsed once per row; its maximum is a fixed-width aggregate buffer, so
+    the aggregation stays hash-based instead of sorting for a text maximum."""
+    return parse_iso_date(F.col("order_date_ist"))
 
 
 def rfm_metrics(orders: DataFrame, members: DataFrame, as_of: str,
@@ -31,7 +37,7 @@ def rfm_metrics(orders: DataFrame, members: DataFrame, as_of: str,
                   .groupBy("member_id")
                   .agg(F.sum(F.coalesce(F.col("payable_amount"), F.lit(0))).alias("total_payable_amount"),
                        F.count_distinct("id").alias("order_count"),
-                       F.max("order_date_ist").alias("last_order")))
+                       F.max(order_day()).alias("last_order")))
     return (per_member.join(eligible_members(members, as_of, rules), "member_id", "inner")
             .select("member_id",
                     F.col("total_payable_amount").cast("decimal(28,2)").alias("total_payable_amount"),
@@ -47,7 +53,7 @@ def legacy_metrics(orders: DataFrame, members: DataFrame, as_of: str,
                .groupBy(*keys)
                .agg(F.sum("payable_amount").alias("total_payable_amount"),
                     F.count(F.lit(1)).alias("order_count"),
-                    F.max("order_date_ist").alias("last_order")))
+                    F.max(order_day()).alias("last_order")))
     return (per_key.join(eligible_members(members, as_of, rules), "member_id", "inner")
             .select(*keys,
                     F.col("total_payable_amount").cast("decimal(28,2)").alias("total_payable_amount"),
@@ -107,7 +113,7 @@ def rfm_metrics_multi(orders: DataFrame, members: DataFrame, days: list[str],
                         .otherwise(F.lit(first))))
     sums = rows.groupBy("member_id", "bucket").agg(
         F.sum(F.coalesce(F.col("payable_amount"), F.lit(0))).alias("amount"),
-        F.max("order_date_ist").alias("last_order"))
+        F.max(order_day()).alias("last_order"))
     firsts = (rows.groupBy("member_id", "id").agg(F.min("bucket").alias("bucket"))
               .groupBy("member_id", "bucket").agg(F.count(F.lit(1)).alias("new_ids")))
     per_bucket = sums.join(firsts, ["member_id", "bucket"], "left")
@@ -126,7 +132,7 @@ def rfm_metrics_multi(orders: DataFrame, members: DataFrame, days: list[str],
         "created_on", "member_id",
         F.col("total_payable_amount").cast("decimal(28,2)").alias("total_payable_amount"),
         F.col("order_count").cast("bigint").alias("order_count"),
-        F.datediff(F.col("created_on").cast("date"), parse_iso_date(F.col("last_order"))).alias("diff_in_date"))
+        F.datediff(F.col("created_on").cast("date"), F.col("last_order")).alias("diff_in_date"))
 
 
 def rfm_base_multi(members: DataFrame, orders: DataFrame, days: list[str],
