@@ -251,3 +251,30 @@ def churn_tuning_run(spark: SparkSession, root: str) -> DataFrame:
     final = models.boosted_trees(**TUNED).fit(p.features.filter(F.col("split") == "train"))
     rows.append(("final", 0.0, models._test_accuracy(final.transform(p.features))))
     return spark.createDataFrame(rows, SWEEP_SCHEMA)
+
+
+# ---- uploaded workbooks -----------------------------------------------------------------
+
+def workbook_files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "churn_workbooks")
+
+
+def workbook_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from memberlens.sources import workbooks
+    return workbooks.ingest(workbook_files(spark, root))
+
+
+def workbook_rejects(spark: SparkSession, root: str) -> DataFrame:
+    from memberlens.sources import workbooks
+    return workbooks.rejects(workbook_files(spark, root))
+
+
+def churn_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the tuned model on the churn table's training rows and score the uploaded
+    workbooks' customers after the same cleaning; an unseen level fails the job."""
+    from memberlens.sources import workbooks
+    p = prepared(spark, root)
+    model = models.boosted_trees(**TUNED).fit(p.features.filter(F.col("split") == "train"))
+    new_rows = profile.clean(workbooks.ingest(workbook_files(spark, root)))
+    scored = models.churn_probability(model.transform(p.model.transform(new_rows)))
+    return scored.select("path", "CustomerID", "probability", "prediction")

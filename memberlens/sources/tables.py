@@ -106,3 +106,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     df = spark.read.parquet(table_path(root, name))
     schema = SCHEMAS.get(name)
     return conform(df, schema) if schema is not None else df
+
+
+def stream_reader(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int = 100):
+    """A file-stream reader for a table stored as a folder, or as a single Parquet file (then
+    its folder is watched for files of that name)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+    return reader.parquet(path)
