@@ -137,3 +137,16 @@ def daily_segment_run(spark: SparkSession, root: str, as_of: str = "2021-12-21",
     store = bootstrap_store(spark, past, store_root, shift(as_of, -1))
     run_daily(spark, root, store_root, as_of, transport=transport)
     return store.log_day(iso(as_of))
+
+
+def daily_run_rerun(spark: SparkSession, root: str, as_of: str = "2021-12-21", stop_after: str = "log",
+                    store_root: str | None = None) -> DataFrame:
+    """Restart drill: run the day up to ``stop_after`` (as if it stopped there), run it again
+    in full, and return the day's log partition, which must equal one clean run's."""
+    store_root = store_root or work_dir(spark, "daily-rerun")
+    past = read_table(spark, root, "segment_history").filter(F.col("created_on") < F.lit(iso(as_of)))
+    store = bootstrap_store(spark, past, store_root, shift(as_of, -1))
+    first = ALL_STEPS[:ALL_STEPS.index(stop_after) + 1]
+    run_daily(spark, root, store_root, as_of, steps=first)
+    run_daily(spark, root, store_root, as_of)
+    return store.log_day(iso(as_of))
