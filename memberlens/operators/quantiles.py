@@ -69,16 +69,21 @@ _IMPLEMENTATIONS = {"aggregate": _aggregate_exact, "sort": _sorted_exact}
 
 def exact_quantiles(values: DataFrame, probs=QUINTILE_CUTS, groups: tuple[str, ...] = (),
                     methods: dict[str, str] | None = None, default: str | None = "sort",
-                    max_exact_distinct: int = DEFAULT_MAX_EXACT_DISTINCT) -> DataFrame:
+                    max_exact_distinct: int = DEFAULT_MAX_EXACT_DISTINCT,
+                    distinct_bound: int | None = None) -> DataFrame:
     """Exact interpolated cut points per ``(*groups, metric)``.
 
     ``methods`` maps metric names to ``aggregate``, ``sort`` or ``auto``; metrics not named use
-    ``default`` (``None`` drops them). ``auto`` runs one small job that sketches the distinct
-    count of each such metric.
+    ``default`` (``None`` drops them). ``auto`` picks ``aggregate`` when ``distinct_bound`` (a
+    proven upper bound on distinct values per group, such as the row count of a table the
+    values come from) is within ``max_exact_distinct``; otherwise it runs one small job that
+    sketches the distinct count of each such metric.
     """
     groups = list(groups)
     methods = dict(methods or {})
     values = values.select(*groups, "metric", F.col("value").cast("double").alias("value"))
+    if distinct_bound is not None and distinct_bound <= max_exact_distinct:
+        methods = {m: ("aggregate" if how == "auto" else how) for m, how in methods.items()}
     undecided = [m for m, how in methods.items() if how == "auto"]
     if undecided:
         sizes = (values.filter(F.col("metric").isin(*undecided))

@@ -36,11 +36,16 @@ def metric_values(base: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
 
 
 def rfm_quantiles(base: DataFrame, groups: tuple[str, ...] = (), methods=None,
-                  approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
+                  approximate: bool = False, accuracy: int = 10_000,
+                  purchaser_bound: int | None = None) -> DataFrame:
+    """Cut points over purchasers. ``purchaser_bound`` (for instance the member count) bounds
+    the distinct values of every metric and lets revenue use the exact aggregate without a
+    sizing pass when it is small enough."""
     values = metric_values(base, groups)
     if approximate:
         return approx_quantiles(values, QUINTILE_CUTS, groups, accuracy)
-    return exact_quantiles(values, QUINTILE_CUTS, groups, methods or RFM_QUANTILE_METHODS, default=None)
+    return exact_quantiles(values, QUINTILE_CUTS, groups, methods or RFM_QUANTILE_METHODS, default=None,
+                           distinct_bound=purchaser_bound)
 
 
 def _cut_row(quantiles: DataFrame, groups: tuple[str, ...]) -> DataFrame:

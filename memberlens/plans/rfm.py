@@ -38,6 +38,15 @@ def base_for(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     return metrics.rfm_base(members, m, as_of, _today(as_of, today))
 
 
+def member_count(spark: SparkSession, root: str) -> int:
+    """Rows of the member table: a bound on purchasers, read without touching any column."""
+    return read_table(spark, root, "members").select().count()
+
+
+def quantiles_for(spark: SparkSession, root: str, base: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
+    return scoring.rfm_quantiles(base, groups, purchaser_bound=member_count(spark, root))
+
+
 def eligible_orders(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Order rows that count toward segmentation (repeats kept)."""
     members, orders = load(spark, root)
@@ -77,7 +86,7 @@ def non_purchasers(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -
 
 
 def rfm_quantiles(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return scoring.rfm_quantiles(base_for(spark, root, as_of))
+    return quantiles_for(spark, root, base_for(spark, root, as_of))
 
 
 def rfm_quantiles_approx(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -86,7 +95,7 @@ def rfm_quantiles_approx(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
 
 def rfm_scores(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     base = base_for(spark, root, as_of)
-    return scoring.rfm_scores(base, scoring.rfm_quantiles(base))
+    return scoring.rfm_scores(base, quantiles_for(spark, root, base))
 
 
 def rfm_scores_approx(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -94,18 +103,19 @@ def rfm_scores_approx(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
     return scoring.rfm_scores(base, scoring.rfm_quantiles(base, approximate=True))
 
 
-def segments_for(base: DataFrame, unmapped_label: str | None = None) -> DataFrame:
-    return scoring.rfm_segments(base, scoring.rfm_quantiles(base), unmapped_label=unmapped_label)
+def segments_for(spark: SparkSession, root: str, base: DataFrame,
+                 unmapped_label: str | None = None) -> DataFrame:
+    return scoring.rfm_segments(base, quantiles_for(spark, root, base), unmapped_label=unmapped_label)
 
 
 def rfm_segments(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                  today: str | None = None) -> DataFrame:
     """The segmentation job's result: every member's segment and score on ``as_of``."""
-    return segments_for(base_for(spark, root, as_of, today))
+    return segments_for(spark, root, base_for(spark, root, as_of, today))
 
 
 def rfm_segments_unmapped(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return segments_for(base_for(spark, root, as_of), unmapped_label=UNMAPPED)
+    return segments_for(spark, root, base_for(spark, root, as_of), unmapped_label=UNMAPPED)
 
 
 def segment_counts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -118,7 +128,7 @@ def unmapped_score_codes(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
 
 def segment_profile(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     base = base_for(spark, root, as_of)
-    return scoring.segment_profile(segments_for(base), base)
+    return scoring.segment_profile(segments_for(spark, root, base), base)
 
 
 def member_page(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
@@ -145,5 +155,5 @@ def segment_backfill(spark: SparkSession, root: str, start: str = "2021-12-14",
     members, orders = load(spark, root)
     days = date_range(start, end)
     base = metrics.rfm_base_multi(members, orders, days)
-    quantiles = scoring.rfm_quantiles(base, groups=("created_on",))
+    quantiles = quantiles_for(spark, root, base, groups=("created_on",))
     return scoring.rfm_segments(base, quantiles, groups=("created_on",))
