@@ -7,6 +7,7 @@ that follows; only statistics, label counts and fitted models reach the driver.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from memberlens.operators import features as feat
 from memberlens.operators import models
 from memberlens.sources.tables import read_table
 
+_log = logging.getLogger(__name__)
+
 #: Holdout grids of the tuning job, and the settings it settles on.
 DEPTH_GRID = tuple(range(4, 30, 2))
 RATE_GRID = tuple(i / 10 for i in range(10))
@@ -197,7 +200,10 @@ def churn_model_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_training_run(spark: SparkSession, root: str) -> DataFrame:
     """Clean, split, fit preprocessing and logistic regression on training rows, evaluate both
-    splits with accuracy and confusion cells."""
+    splits with accuracy and confusion cells. The raw table's profile (missing values,
+    duplicates, categorical values) is logged first, as the job's data report."""
+    for name, report in profile_report(spark, root).items():
+        _log.info("churn table %s: %s", name, [tuple(r) for r in report.collect()])
     p = prepared(spark, root)
     scored = fit_and_score(p, models.logistic(p.n_train))
     cell = lambda a, b: F.count_if((F.col("label") == a) & (F.col("prediction") == b)).cast("bigint")
