@@ -92,32 +92,44 @@ def _parallel(jobs, parallelism: int):
         return list(pool.map(lambda job: job(), jobs))
 
 
-def sweep(features: DataFrame, param: str, values, settings: dict | None = None,
-          parallelism: int = 8) -> list[tuple[str, float, float]]:
-    """Holdout accuracy of boosted trees on the test rows for each value of ``param``.
+def sweep_jobs(features: DataFrame, param: str, values, settings: dict | None = None) -> list:
+    """Independent fits for a holdout sweep of ``param``; each job returns result rows.
 
     ``param`` is ``max_depth``, ``learning_rate`` or ``n_trees``. A learning rate of 0 learns
-    nothing and scores as the majority baseline. The tree-count sweep fits once with the
-    largest count and scores every prefix of that ensemble: boosting is deterministic here, so
-    the first ``k`` trees of a long fit are exactly the ``k``-tree model.
+    nothing and scores as the majority baseline. The tree-count sweep is one job: it fits once
+    with the largest count and scores every prefix of that ensemble, since boosting is
+    deterministic here and the first ``k`` trees of a long fit are exactly the ``k``-tree model.
     """
     settings = dict(settings or {})
     train = features.filter(F.col("split") == "train")
     values = list(values)
     if param == "n_trees":
-        model = boosted_trees(**{**settings, "n_trees": max(values)}).fit(train)
-        return [(param, float(k), acc) for k, acc in zip(values, prefix_accuracies(model, features, values))]
+        def long_fit():
+            model = boosted_trees(**{**settings, "n_trees": max(values)}).fit(train)
+            return [(param, float(k), a) for k, a in zip(values, prefix_accuracies(model, features, values))]
+        return [long_fit]
 
     def job(value):
         def run():
             if param == "learning_rate" and value == 0:
                 base = majority(features).filter(F.col("split") == "test").collect()[0]
-                return (param, float(value), float(base["accuracy"]))
+                return [(param, float(value), float(base["accuracy"]))]
             est = boosted_trees(**{**settings, param: value})
-            return (param, float(value), _test_accuracy(est.fit(train).transform(features)))
+            return [(param, float(value), _test_accuracy(est.fit(train).transform(features)))]
         return run
 
-    return _parallel([job(v) for v in values], parallelism)
+    return [job(v) for v in values]
+
+
+def run_jobs(jobs, parallelism: int = 8) -> list:
+    """Run fitting jobs concurrently and concatenate their rows, in job order."""
+    return [row for rows in _parallel(jobs, parallelism) for row in rows]
+
+
+def sweep(features: DataFrame, param: str, values, settings: dict | None = None,
+          parallelism: int = 8) -> list[tuple[str, float, float]]:
+    """Holdout accuracy of boosted trees on the test rows for each value of ``param``."""
+    return run_jobs(sweep_jobs(features, param, values, settings), parallelism)
 
 
 def prefix_accuracies(model, features: DataFrame, sizes) -> list[float]:

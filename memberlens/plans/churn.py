@@ -184,18 +184,20 @@ def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     return models.confusion_cells(churn_predictions(spark, root))
 
 
-def churn_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+def churn_model_comparison(spark: SparkSession, root: str, parallelism: int = 4) -> DataFrame:
+    """Train and test accuracy of the majority baseline, the three baselines and the tuned
+    model; the four fits run as concurrent jobs."""
     p = prepared(spark, root)
-    parts = [models.majority(p.features).select(F.lit("majority").alias("model"), "split", "rows", "accuracy")]
-    for name, est in (("logistic", models.logistic(p.n_train)), ("tree", models.decision_tree()),
-                      ("boosted", models.boosted_trees()), ("tuned", models.boosted_trees(**TUNED))):
-        acc = _accuracy(p, est).collect()
-        parts.append(spark.createDataFrame([(name, r["split"], r["rows"], r["accuracy"]) for r in acc],
-                                           "model string, split string, rows bigint, accuracy double"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    learners = (("tuned", models.boosted_trees(**TUNED)), ("boosted", models.boosted_trees()),
+                ("tree", models.decision_tree()), ("logistic", models.logistic(p.n_train)))
+
+    def job(name, est):
+        return lambda: [(name, r["split"], r["rows"], r["accuracy"]) for r in _accuracy(p, est).collect()]
+
+    rows = models.run_jobs([job(n, e) for n, e in learners], parallelism)
+    fitted = spark.createDataFrame(rows, "model string, split string, rows bigint, accuracy double")
+    base = models.majority(p.features).select(F.lit("majority").alias("model"), "split", "rows", "accuracy")
+    return base.unionByName(fitted)
 
 
 def churn_training_run(spark: SparkSession, root: str) -> DataFrame:
@@ -244,18 +246,24 @@ def sweep_trees(spark: SparkSession, root: str) -> DataFrame:
                   {"max_depth": SWEEP_DEPTH_FOR_RATE, "learning_rate": SWEEP_RATE_FOR_TREES})
 
 
-def churn_tuning_run(spark: SparkSession, root: str) -> DataFrame:
+def churn_tuning_run(spark: SparkSession, root: str, parallelism: int = 8) -> DataFrame:
     """All three holdout sweeps, then the chosen settings: one row per point plus 'final'.
 
-    Scores are validation scores on the one holdout split, not cross-validation."""
+    Every fit is an independent job on one shared pool, longest first, so the long tree-count
+    fit overlaps the rest. Scores are validation scores on the one holdout split, not
+    cross-validation."""
     p = prepared(spark, root)
-    rows = []
-    rows += models.sweep(p.features, "max_depth", DEPTH_GRID, {})
-    rows += models.sweep(p.features, "learning_rate", RATE_GRID, {"max_depth": SWEEP_DEPTH_FOR_RATE})
-    rows += models.sweep(p.features, "n_trees", TREES_GRID,
-                         {"max_depth": SWEEP_DEPTH_FOR_RATE, "learning_rate": SWEEP_RATE_FOR_TREES})
-    final = models.boosted_trees(**TUNED).fit(p.features.filter(F.col("split") == "train"))
-    rows.append(("final", 0.0, models._test_accuracy(final.transform(p.features))))
+    train = p.features.filter(F.col("split") == "train")
+
+    def final():
+        model = models.boosted_trees(**TUNED).fit(train)
+        return [("final", 0.0, models._test_accuracy(model.transform(p.features)))]
+
+    trees = models.sweep_jobs(p.features, "n_trees", TREES_GRID,
+                              {"max_depth": SWEEP_DEPTH_FOR_RATE, "learning_rate": SWEEP_RATE_FOR_TREES})
+    depth = models.sweep_jobs(p.features, "max_depth", DEPTH_GRID, {})
+    rate = models.sweep_jobs(p.features, "learning_rate", RATE_GRID, {"max_depth": SWEEP_DEPTH_FOR_RATE})
+    rows = models.run_jobs(trees + [final] + depth + rate, parallelism)
     return spark.createDataFrame(rows, SWEEP_SCHEMA)
 
 
