@@ -26,19 +26,23 @@ def _repeated_rows(df: DataFrame, cols: list[str], name: str) -> DataFrame:
 
 
 def order_checks(orders: DataFrame, members: DataFrame, as_of: str) -> DataFrame:
-    known = members.select(F.col("_id").alias("_known_id")).distinct()
-    scan = (orders.join(known, orders["member_id"] == known["_known_id"], "left")
-            .agg(F.count_if(F.col("payable_amount").isNull()).alias("null_amount"),
-                 F.count_if(F.col("order_type").isNull()).alias("null_order_type"),
-                 F.count_if(F.col("status_id").isNull()).alias("null_status"),
-                 F.count_if(~is_iso_date(F.col("order_date_ist"))).alias("bad_order_date"),
-                 F.count_if(F.col("order_date_ist") > F.lit(iso(as_of))).alias("after_as_of"),
-                 F.count_if(F.col("_known_id").isNull()).alias("unknown_member")))
+    scan = orders.agg(F.count_if(F.col("payable_amount").isNull()).alias("null_amount"),
+                      F.count_if(F.col("order_type").isNull()).alias("null_order_type"),
+                      F.count_if(F.col("status_id").isNull()).alias("null_status"),
+                      F.count_if(~is_iso_date(F.col("order_date_ist"))).alias("bad_order_date"),
+                      F.count_if(F.col("order_date_ist") > F.lit(iso(as_of))).alias("after_as_of"))
+    # Orders are counted per member id first (partial aggregation), so the lookup against the
+    # member table joins unique keys and a bulk buyer's rows never meet in one task.
+    per_member = orders.groupBy("member_id").agg(F.count(F.lit(1)).alias("_n"))
+    known = members.select(F.col("_id").alias("member_id"))
+    unknown = (per_member.join(known, "member_id", "left_anti")
+               .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("unknown_member")))
     ids = _repeated_rows(orders, ["id"], "repeated_id")
     rows = _repeated_rows(orders, orders.columns, "repeated_row")
     checks = ["null_amount", "null_order_type", "null_status", "bad_order_date", "after_as_of",
               "unknown_member", "repeated_id", "repeated_row"]
-    return _unpivot(scan.crossJoin(ids).crossJoin(rows), checks)
+    # Each side is a single-row aggregate: the cross joins combine four one-row tables.
+    return _unpivot(scan.crossJoin(unknown).crossJoin(ids).crossJoin(rows), checks)
 
 
 def member_checks(members: DataFrame, as_of: str) -> DataFrame:
