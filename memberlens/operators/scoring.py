@@ -94,7 +94,7 @@ def rfm_scores(base: DataFrame, quantiles: DataFrame, groups: tuple[str, ...] =
 
 
 def rfm_segments(base: DataFrame, quantiles: DataFrame, groups: tuple[str, ...] = (),
-                 unmapped_label: str | None = None) -> DataFrame:
+                 unmapped_label: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every member's segment and score in one projection over the base table.
 
     Non-purchasers keep their tenure band and ``000``. A purchaser gets its score code and the
@@ -110,7 +110,10 @@ def rfm_segments(base: DataFrame, quantiles: DataFrame, groups: tuple[str, ...]
             .select("member_id",
                     F.when(buyer, F.coalesce(label, fallback)).otherwise(F.col("category")).alias("category"),
                     F.coalesce(F.col("_code"), F.lit(NO_SCORE)).alias("rfm_score"),
-                    "created_on"))
+                    "created_on", *keep))
+
+
+PROFILE_COLUMNS = ("diff_in_date", "order_count", "total_payable_amount")
 
 
 def segment_counts(segments: DataFrame) -> DataFrame:
@@ -124,10 +127,10 @@ def unmapped_score_codes(scores: DataFrame) -> DataFrame:
             .groupBy("rfm_score").agg(F.count(F.lit(1)).alias("members")))
 
 
-def segment_profile(segments: DataFrame, base: DataFrame) -> DataFrame:
-    joined = segments.select("member_id", "category").join(
-        base.select("member_id", "diff_in_date", "order_count", "total_payable_amount"), "member_id")
-    return joined.groupBy("category").agg(
+def segment_profile(segments: DataFrame) -> DataFrame:
+    """Size and average behaviour per segment, from segments that kept their metric columns
+    (``rfm_segments(..., keep=PROFILE_COLUMNS)``): one aggregation, no self-join."""
+    return segments.groupBy("category").agg(
         F.count(F.lit(1)).alias("members"),
         F.avg(F.col("diff_in_date").cast("double")).alias("avg_recency"),
         F.avg(F.col("order_count").cast("double")).alias("avg_frequency"),

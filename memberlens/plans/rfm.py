@@ -104,8 +104,9 @@ def rfm_scores_approx(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
 
 
 def segments_for(spark: SparkSession, root: str, base: DataFrame,
-                 unmapped_label: str | None = None) -> DataFrame:
-    return scoring.rfm_segments(base, quantiles_for(spark, root, base), unmapped_label=unmapped_label)
+                 unmapped_label: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    return scoring.rfm_segments(base, quantiles_for(spark, root, base), unmapped_label=unmapped_label,
+                                keep=keep)
 
 
 def rfm_segments(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
@@ -128,7 +129,7 @@ def unmapped_score_codes(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
 
 def segment_profile(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     base = base_for(spark, root, as_of)
-    return scoring.segment_profile(segments_for(spark, root, base), base)
+    return scoring.segment_profile(segments_for(spark, root, base, keep=scoring.PROFILE_COLUMNS))
 
 
 def member_page(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
@@ -157,3 +158,41 @@ def segment_backfill(spark: SparkSession, root: str, start: str = "2021-12-14",
     base = metrics.rfm_base_multi(members, orders, days)
     quantiles = quantiles_for(spark, root, base, groups=("created_on",))
     return scoring.rfm_segments(base, quantiles, groups=("created_on",))
+
+
+#: The base query as parameterised Spark SQL over the views ``members`` and ``member_orders``
+#: (named parameters ``:as_of`` and ``:today``), for teams that keep their jobs in SQL.
+RFM_BASE_SPARK_SQL = """
+SELECT m._id AS member_id,
+       COALESCE(o.total_payable_amount, CAST(0 AS DECIMAL(28, 2))) AS total_payable_amount,
+       COALESCE(o.order_count, 0L) AS order_count,
+       COALESCE(o.diff_in_date, 0) AS diff_in_date,
+       CASE WHEN datediff(CAST(:today AS DATE), m.date_created_ist) <= 60 THEN 'RNP_60'
+            WHEN datediff(CAST(:today AS DATE), m.date_created_ist) BETWEEN 61 AND 120 THEN 'RNP_120'
+            ELSE 'RNP_120+' END AS category,
+       '000' AS rfm_score,
+       :as_of AS created_on
+FROM members m
+LEFT JOIN (
+  SELECT a.member_id, CAST(a.total_payable_amount AS DECIMAL(28, 2)) AS total_payable_amount, a.order_count,
+         datediff(CAST(:as_of AS DATE), a.last_order) AS diff_in_date
+  FROM (SELECT member_id, SUM(COALESCE(payable_amount, 0)) AS total_payable_amount,
+               COUNT(DISTINCT id) AS order_count, MAX(try_to_date(order_date_ist, 'yyyy-MM-dd')) AS last_order
+        FROM member_orders
+        WHERE order_type IN (0, 2) AND status_id IN (11, 12, 14, 15, 20, 74, 75)
+          AND member_id NOT IN ('123ud', '456ud') AND order_date_ist <= :as_of
+        GROUP BY member_id) a
+  JOIN members e ON a.member_id = e._id
+  WHERE e.type != 'retailer' AND e.is_member_bg = 0 AND e.date_created_ist <= CAST(:as_of AS DATE)
+) o ON m._id = o.member_id
+"""
+
+
+def rfm_base_sql(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                 today: str | None = None) -> DataFrame:
+    """``rfm_base`` through ``spark.sql`` with named parameters (same plan shape: orders are
+    aggregated before they meet the member table)."""
+    members, orders = load(spark, root)
+    members.createOrReplaceTempView("members")
+    orders.createOrReplaceTempView("member_orders")
+    return spark.sql(RFM_BASE_SPARK_SQL, args={"as_of": iso(as_of), "today": _today(as_of, today)})

@@ -185,3 +185,39 @@ def test_segmentation_plan_stays_on_the_jvm(spark, sf001):
     from memberlens.plans import rfm
     plan = rfm.rfm_segments(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_spark_sql_form_equals_dataframe_form(spark, sf001):
+    from memberlens.plans import rfm
+    a = sorted(map(tuple, rfm.rfm_base(spark, sf001).collect()), key=repr)
+    b = sorted(map(tuple, rfm.rfm_base_sql(spark, sf001).collect()), key=repr)
+    assert a == b
+
+
+def test_grouped_sort_path_equals_aggregate(spark, sf001):
+    from memberlens.operators import metrics as m
+    from memberlens.sources.tables import read_table
+    members, orders = read_table(spark, sf001, "members"), read_table(spark, sf001, "member_orders")
+    base = m.rfm_base_multi(members, orders, ["2021-12-18", "2021-12-19", "2021-12-20"])
+    values = scoring.metric_values(base, ("created_on",))
+    methods = {"recency": "aggregate", "frequency": "aggregate", "revenue": "aggregate"}
+    a = exact_quantiles(values, groups=("created_on",), methods=methods, default=None)
+    s = exact_quantiles(values, groups=("created_on",), methods={k: "auto" for k in methods}, default=None,
+                        max_exact_distinct=0)
+    key = lambda r: (r["created_on"], r["metric"])
+    a = {key(r): [r["q20"], r["q40"], r["q60"], r["q80"]] for r in a.collect()}
+    s = {key(r): [r["q20"], r["q40"], r["q60"], r["q80"]] for r in s.collect()}
+    assert a.keys() == s.keys() and len(a) == 9
+    for k in a:
+        assert s[k] == pytest.approx(a[k], rel=1e-12)
+
+
+def test_multi_day_base_equals_single_days(spark, sf001):
+    from memberlens.operators import metrics as m
+    from memberlens.sources.tables import read_table
+    members, orders = read_table(spark, sf001, "members"), read_table(spark, sf001, "member_orders")
+    multi = m.rfm_base_multi(members, orders, ["2021-12-14", "2021-12-20"])
+    for day, today in (("2021-12-14", "2021-12-15"), ("2021-12-20", "2021-12-21")):
+        single = m.rfm_base(members, m.rfm_metrics(orders, members, day), day, today)
+        got = sorted(map(tuple, multi.filter(F.col("created_on") == day).collect()), key=repr)
+        assert got == sorted(map(tuple, single.collect()), key=repr)
