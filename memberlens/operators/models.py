@@ -132,19 +132,26 @@ def sweep(features: DataFrame, param: str, values, settings: dict | None = None,
     return run_jobs(sweep_jobs(features, param, values, settings), parallelism)
 
 
-def prefix_accuracies(model, features: DataFrame, sizes) -> list[float]:
+def prefix_accuracies(model, features: DataFrame, sizes, chunk: int = 50) -> list[float]:
     """Test accuracy of the first ``k`` trees of a boosted model, for every ``k`` in ``sizes``.
 
-    Each tree scores the test rows once (one column per tree in one projection); a prefix
-    predicts churn when its weighted margin is positive, as the full model does.
+    Each tree scores the test rows once; trees are applied in chunks whose weighted votes are
+    appended to one array column, with a checkpoint after each chunk so no plan grows with the
+    ensemble. A prefix predicts churn when its weighted margin is positive, as the full model
+    does.
     """
-    test = features.filter(F.col("split") == "test").select("label", "features")
-    cols = []
-    for i, (tree, weight) in enumerate(zip(model.trees, model.treeWeights)):
-        name = f"_t{i}"
-        test = tree.setPredictionCol(name).transform(test)
-        cols.append(F.col(name) * F.lit(float(weight)))
-    votes = test.select("label", F.array(*cols).alias("_v"))
+    votes = features.filter(F.col("split") == "test").select(
+        "label", "features", F.array().cast("array<double>").alias("_v"))
+    pairs = list(zip(model.trees, model.treeWeights))
+    for start in range(0, len(pairs), chunk):
+        scored = votes
+        cols = []
+        for i, (tree, weight) in enumerate(pairs[start:start + chunk], start=start):
+            name = f"_t{i}"
+            scored = tree.setPredictionCol(name).transform(scored)
+            cols.append(F.col(name) * F.lit(float(weight)))
+        votes = scored.select("label", "features", F.concat(F.col("_v"), F.array(*cols)).alias("_v"))
+        votes = votes.checkpoint(eager=True)
     aggs = []
     for k in sizes:
         margin = F.aggregate(F.slice(F.col("_v"), 1, int(k)), F.lit(0.0), lambda acc, x: acc + x)

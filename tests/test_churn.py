@@ -124,3 +124,14 @@ def test_workbooks_round_trip_and_quarantine(spark):
     assert got == expected
     assert sorted(map(tuple, workbooks.rejects(files).collect())) == [("cut.xlsx", "unreadable"),
                                                                       ("single.xlsx", "no_second_sheet")]
+
+
+def test_prefix_scoring_equals_separate_fits(spark):
+    from memberlens.plans import churn
+    p = churn.prepared(spark, data_dir("sf0.001"))
+    train = p.features.filter(F.col("split") == "train")
+    long_fit = models.boosted_trees(max_depth=3, n_trees=5, learning_rate=0.4).fit(train)
+    prefixes = models.prefix_accuracies(long_fit, p.features, [1, 3, 5], chunk=2)
+    separate = [models._test_accuracy(models.boosted_trees(max_depth=3, n_trees=k, learning_rate=0.4)
+                                      .fit(train).transform(p.features)) for k in (1, 3, 5)]
+    assert prefixes == pytest.approx(separate)
