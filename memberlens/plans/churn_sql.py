@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the churn jobs whose results do not depend on a fit."""
+"""SQL (DuckDB dialect) stating the results of the churn jobs whose results do not depend on a fit."""
 
 _TEXT = ["PreferredLoginDevice", "PreferredPaymentMode", "Gender", "PreferedOrderCat", "MaritalStatus"]
 _NUM = ["Tenure", "CityTier", "WarehouseToHome", "HourSpendOnApp", "SatisfactionScore",

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the history jobs, in the self-join and rank shape."""
+"""SQL (DuckDB dialect) stating the results of the history jobs, in the self-join and rank shape."""
 
 _RANK = ("ROW_NUMBER() OVER (PARTITION BY member_id ORDER BY created_on DESC, "
          "category DESC NULLS LAST, rfm_score DESC NULLS LAST)")

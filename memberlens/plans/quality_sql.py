@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality reports at the default as-of date."""
+"""SQL (DuckDB dialect) stating the results of the data-quality reports at the default as-of date."""
 
 ORDER_VALIDATION_SQL = """
 WITH o AS (SELECT * FROM member_orders),

@@ -15,7 +15,7 @@ from tests.conftest import data_dir
 
 
 def _parse_line(line):
-    """Reference splitter: a plain character loop over one cleaned line."""
+    """Independent splitter: a plain character loop over one cleaned line."""
     fields, cur, quoted, i = [], [], False, 0
     while i < len(line):
         ch = line[i]

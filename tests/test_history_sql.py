@@ -1,4 +1,4 @@
-"""History jobs against their reference SQL, plus a brute-force replay."""
+"""History jobs against SQL that states their results, plus a brute-force replay."""
 
 import pytest
 
@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, sql, folder):
+def test_matches_result_sql(spark, name, sql, folder):
     root = data_dir(folder)
     assert_same(getattr(history, name)(spark, root), root, sql)
 

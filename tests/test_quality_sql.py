@@ -1,4 +1,4 @@
-"""Data-quality reports against their reference SQL."""
+"""Data-quality reports against SQL that states their results."""
 
 import pytest
 
@@ -15,6 +15,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, sql, folder):
+def test_matches_result_sql(spark, name, sql, folder):
     root = data_dir(folder)
     assert_same(getattr(quality, name)(spark, root), root, sql)
