@@ -149,6 +149,26 @@ def _accuracy(p: Prepared, estimator) -> DataFrame:
     return models.accuracy_by_split(fit_and_score(p, estimator))
 
 
+def train_and_evaluate(df: DataFrame, classifier=None):
+    """Clean, split, fit preprocessing and ``classifier`` on training rows, and evaluate both
+    splits. Returns the fitted classifier, the preprocessing model and a metrics frame with
+    rows, accuracy and the four confusion cells per split. The default classifier is the
+    L2 logistic regression."""
+    p = prepare(df)
+    estimator = classifier or models.logistic(p.n_train)
+    fitted = estimator.fit(p.features.filter(F.col("split") == "train"))
+    scored = models.churn_probability(fitted.transform(p.features))
+    return fitted, p.model, evaluation(scored)
+
+
+def evaluation(scored: DataFrame) -> DataFrame:
+    cell = lambda a, b: F.count_if((F.col("label") == a) & (F.col("prediction") == b)).cast("bigint")
+    return scored.groupBy("split").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
+        cell(0, 0).alias("tn"), cell(0, 1).alias("fp"), cell(1, 0).alias("fn"), cell(1, 1).alias("tp"))
+
+
 def majority_baseline(spark: SparkSession, root: str) -> DataFrame:
     return models.majority(prepared(spark, root).features)
 
@@ -206,13 +226,8 @@ def churn_training_run(spark: SparkSession, root: str) -> DataFrame:
     duplicates, categorical values) is logged first, as the job's data report."""
     for name, report in profile_report(spark, root).items():
         _log.info("churn table %s: %s", name, [tuple(r) for r in report.collect()])
-    p = prepared(spark, root)
-    scored = fit_and_score(p, models.logistic(p.n_train))
-    cell = lambda a, b: F.count_if((F.col("label") == a) & (F.col("prediction") == b)).cast("bigint")
-    return scored.groupBy("split").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
-        cell(0, 0).alias("tn"), cell(0, 1).alias("fp"), cell(1, 0).alias("fn"), cell(1, 1).alias("tp"))
+    _, _, metrics = train_and_evaluate(customers(spark, root))
+    return metrics
 
 
 def profile_report(spark: SparkSession, root: str) -> dict:
