@@ -67,3 +67,14 @@ def daily_change_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def history_replay(spark: SparkSession, root: str) -> DataFrame:
     return history.replay(_history(spark, root))
+
+
+def segment_migration_rates(spark: SparkSession, root: str, d1: str = "2021-12-13",
+                            d2: str = DEFAULT_AS_OF) -> DataFrame:
+    """Share of each segment's members (at ``d1``) found in every segment at ``d2``; members
+    without a state at ``d1`` form the NULL source segment."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    moves = history.transitions(_history(spark, root), d1, d2)
+    per_source = Window.partitionBy("from_category")
+    return moves.withColumn("rate", F.col("members") / F.sum("members").over(per_source))

@@ -75,3 +75,9 @@ p AS (SELECT *, LAG(category) OVER (PARTITION BY member_id ORDER BY created_on)
 SELECT member_id, category, rfm_score, created_on FROM p
 WHERE n = 1 OR (category IS NOT NULL AND prev IS NOT NULL AND category != prev)
 """
+
+SEGMENT_MIGRATION_RATES_SQL = f"""
+SELECT from_category, to_category, members,
+       CAST(members AS DOUBLE) / SUM(members) OVER (PARTITION BY from_category) AS rate
+FROM ({SEGMENT_TRANSITIONS_SQL}) t
+"""

@@ -196,3 +196,13 @@ def rfm_base_sql(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     members.createOrReplaceTempView("members")
     orders.createOrReplaceTempView("member_orders")
     return spark.sql(RFM_BASE_SPARK_SQL, args={"as_of": iso(as_of), "today": _today(as_of, today)})
+
+
+def cut_point_drift(spark: SparkSession, root: str, start: str = "2021-12-14",
+                    end: str = DEFAULT_AS_OF) -> DataFrame:
+    """The exact cut points of every as-of day from ``start`` to ``end``, one row per day and
+    metric, to watch how the quintile boundaries move as orders arrive and age."""
+    members, orders = load(spark, root)
+    base = metrics.rfm_base_multi(members, orders, date_range(start, end))
+    return quantiles_for(spark, root, base, groups=("created_on",)).select(
+        F.col("created_on").alias("as_of"), "metric", "q20", "q40", "q60", "q80")

@@ -16,6 +16,7 @@ CASES = [
     ("segment_tenure", history_sql.SEGMENT_TENURE_SQL),
     ("daily_change_counts", history_sql.DAILY_CHANGE_COUNTS_SQL),
     ("history_replay", history_sql.HISTORY_REPLAY_SQL),
+    ("segment_migration_rates", history_sql.SEGMENT_MIGRATION_RATES_SQL),
 ]
 
 
