@@ -152,3 +152,31 @@ def rfm_base_multi(members: DataFrame, orders: DataFrame, days: list[str],
                     tenure_band(tenure).alias("category"),
                     F.lit(NO_SCORE).alias("rfm_score"),
                     "created_on"))
+
+
+def rfm_base_from_orders(members: DataFrame, orders: DataFrame, as_of: str, today: str,
+                         rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``rfm_base`` with one pass over the member table.
+
+    The member rules become a flag on the single member scan, and the per-member order
+    aggregate joins it once (left): metrics count only where the flag holds. Same rows as
+    ``rfm_base(members, rfm_metrics(...))`` with one join and one member shuffle fewer.
+    """
+    per_member = (eligible_order_rows(orders, as_of, rules)
+                  .groupBy("member_id")
+                  .agg(F.sum(F.coalesce(F.col("payable_amount"), F.lit(0))).alias("_amount"),
+                       F.count_distinct("id").alias("_orders"),
+                       F.max(order_day()).alias("_last")))
+    flagged = members.select(F.col("_id").alias("member_id"), "date_created_ist",
+                             member_filter(as_of, rules).alias("_eligible"))
+    joined = flagged.join(per_member, "member_id", "left")
+    counts = F.col("_eligible") & F.col("_orders").isNotNull()
+    tenure = F.datediff(F.lit(iso(today)).cast("date"), F.col("date_created_ist"))
+    return joined.select(
+        "member_id",
+        F.when(counts, F.col("_amount")).otherwise(F.lit(0)).cast("decimal(28,2)").alias("total_payable_amount"),
+        F.when(counts, F.col("_orders")).otherwise(F.lit(0)).cast("bigint").alias("order_count"),
+        F.coalesce(F.when(counts, days_since(F.col("_last"), as_of)), F.lit(0)).alias("diff_in_date"),
+        tenure_band(tenure).alias("category"),
+        F.lit(NO_SCORE).alias("rfm_score"),
+        F.lit(iso(as_of)).alias("created_on"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from memberlens.functions.segments import NO_SCORE, UNMAPPED, segment_label
+from memberlens.functions.segments import NO_SCORE, segment_label
 from memberlens.operators.quantiles import (QUINTILE_CUTS, approx_quantiles, exact_quantiles,
                                             prob_name)
 
@@ -137,5 +137,3 @@ def segment_profile(segments: DataFrame) -> DataFrame:
         F.sum("total_payable_amount").cast("decimal(38,2)").alias("revenue"))
 
 
-__all__ = ["rfm_quantiles", "rfm_scores", "rfm_segments", "segment_counts", "unmapped_score_codes",
-           "segment_profile", "metric_values", "UNMAPPED"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from memberlens.operators import history, scoring
+from memberlens.operators import scoring
 from memberlens.plans import rfm
 from memberlens.plans.history import compact
 from memberlens.session import work_dir

@@ -34,8 +34,7 @@ def load(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 def base_for(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
              today: str | None = None) -> DataFrame:
     members, orders = load(spark, root)
-    m = metrics.rfm_metrics(orders, members, as_of)
-    return metrics.rfm_base(members, m, as_of, _today(as_of, today))
+    return metrics.rfm_base_from_orders(members, orders, as_of, _today(as_of, today))
 
 
 def member_count(spark: SparkSession, root: str) -> int:

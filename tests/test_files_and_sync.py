@@ -6,11 +6,9 @@ import tempfile
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from memberlens.operators import sync
 from memberlens.sources import segment_files, upload_lines
-from tests.compare import duck
 from tests.conftest import data_dir
 
 

@@ -221,3 +221,14 @@ def test_multi_day_base_equals_single_days(spark, sf001):
         single = m.rfm_base(members, m.rfm_metrics(orders, members, day), day, today)
         got = sorted(map(tuple, multi.filter(F.col("created_on") == day).collect()), key=repr)
         assert got == sorted(map(tuple, single.collect()), key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_single_pass_base_equals_composed_base(spark, folder):
+    from tests.conftest import data_dir
+    from memberlens.sources.tables import read_table
+    root = data_dir(folder)
+    members, orders = read_table(spark, root, "members"), read_table(spark, root, "member_orders")
+    composed = metrics.rfm_base(members, metrics.rfm_metrics(orders, members, AS_OF), AS_OF, TODAY)
+    single = metrics.rfm_base_from_orders(members, orders, AS_OF, TODAY)
+    assert sorted(map(tuple, single.collect()), key=repr) == sorted(map(tuple, composed.collect()), key=repr)
