@@ -49,7 +49,8 @@ def member_checks(members: DataFrame, as_of: str) -> DataFrame:
     t = F.col("type")
     scan = members.agg(
         F.count_if(t.isNull()).alias("null_type"),
-        F.count_if((F.lower(F.trim(t)) == "retailer") & (t != "retailer")).alias("retailer_variant"),
+        F.count_if((F.lower(F.regexp_replace(t, r"^\s+|\s+$", "")) == "retailer") & (t != "retailer"))
+        .alias("retailer_variant"),
         F.count_if(F.col("is_member_bg").isNull()).alias("null_flag"),
         F.count_if(F.col("date_created_ist").isNull()).alias("null_signup"),
         F.count_if(F.col("date_created_ist") > F.lit(iso(as_of)).cast("date")).alias("future_signup"))

@@ -21,7 +21,7 @@ UNION ALL SELECT 'repeated_row', (SELECT COALESCE(SUM(n), 0) FROM dup WHERE n >
 MEMBER_VALIDATION_SQL = """
 WITH ids AS (SELECT _id, COUNT(*) AS n FROM members GROUP BY _id)
 SELECT 'null_type' AS "check", (SELECT COUNT(*) FROM members WHERE type IS NULL) AS failing
-UNION ALL SELECT 'retailer_variant', (SELECT COUNT(*) FROM members WHERE lower(trim(type)) = 'retailer' AND type <> 'retailer')
+UNION ALL SELECT 'retailer_variant', (SELECT COUNT(*) FROM members WHERE lower(regexp_replace(type, '^\\s+|\\s+$', '', 'g')) = 'retailer' AND type <> 'retailer')
 UNION ALL SELECT 'null_flag', (SELECT COUNT(*) FROM members WHERE is_member_bg IS NULL)
 UNION ALL SELECT 'null_signup', (SELECT COUNT(*) FROM members WHERE date_created_ist IS NULL)
 UNION ALL SELECT 'future_signup', (SELECT COUNT(*) FROM members WHERE date_created_ist > DATE '2021-12-20')
