@@ -1,4 +1,4 @@
-"""File hand-offs, raw upload parsing, sync batching and the daily run."""
+"""File hand-offs, raw upload parsing, sync batching and the daily run (rows built here are made up for the test)."""
 
 import json
 import os

@@ -1,4 +1,5 @@
-"""Streaming and incremental jobs equal their batch versions, across restarts."""
+"""Streaming and incremental jobs equal their batch versions, across restarts (landing files are
+copies of the test tables split for the test)."""
 
 import tempfile
 
