@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberlens.functions.dates import is_iso_date, iso, utc_date, utc_instant
+from memberlens.functions.dates import is_iso_date, iso, parse_iso_date, utc_date, utc_instant
 from memberlens.operators.eligibility import DEFAULT_RULES, Rules, eligible_orders
 
 
@@ -66,5 +66,5 @@ def late_arrivals(orders: DataFrame, members: DataFrame, as_of: str, run_start_d
     started = utc_instant(run_start_day)
     late = eligible_orders(orders, members, as_of, rules).filter(F.unix_seconds(F.col("loaded_at")) >= started)
     return late.select("id", "member_id", "order_date_ist", "loaded_at",
-                       F.datediff(utc_date(F.col("loaded_at")), F.to_date(F.col("order_date_ist")))
+                       F.datediff(utc_date(F.col("loaded_at")), parse_iso_date(F.col("order_date_ist")))
                        .alias("lag_days"))
