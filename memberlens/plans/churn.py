@@ -215,9 +215,9 @@ def churn_model_comparison(spark: SparkSession, root: str, parallelism: int = 4)
         return lambda: [(name, r["split"], r["rows"], r["accuracy"]) for r in _accuracy(p, est).collect()]
 
     rows = models.run_jobs([job(n, e) for n, e in learners], parallelism)
-    fitted = spark.createDataFrame(rows, "model string, split string, rows bigint, accuracy double")
-    base = models.majority(p.features).select(F.lit("majority").alias("model"), "split", "rows", "accuracy")
-    return base.unionByName(fitted)
+    rows += [("majority", r["split"], r["rows"], r["accuracy"]) for r in models.majority(p.features).collect()]
+    p.features.unpersist()
+    return spark.createDataFrame(rows, "model string, split string, rows bigint, accuracy double")
 
 
 def churn_training_run(spark: SparkSession, root: str) -> DataFrame:
@@ -245,7 +245,9 @@ SWEEP_SCHEMA = "param string, value double, validation_accuracy double"
 
 def _sweep(spark: SparkSession, root: str, param: str, values, settings: dict) -> DataFrame:
     p = prepared(spark, root)
-    return spark.createDataFrame(models.sweep(p.features, param, values, settings), SWEEP_SCHEMA)
+    rows = models.sweep(p.features, param, values, settings)
+    p.features.unpersist()
+    return spark.createDataFrame(rows, SWEEP_SCHEMA)
 
 
 def sweep_depth(spark: SparkSession, root: str) -> DataFrame:
@@ -279,6 +281,7 @@ def churn_tuning_run(spark: SparkSession, root: str, parallelism: int = 8) -> Da
     depth = models.sweep_jobs(p.features, "max_depth", DEPTH_GRID, {})
     rate = models.sweep_jobs(p.features, "learning_rate", RATE_GRID, {"max_depth": SWEEP_DEPTH_FOR_RATE})
     rows = models.run_jobs(trees + [final] + depth + rate, parallelism)
+    p.features.unpersist()
     return spark.createDataFrame(rows, SWEEP_SCHEMA)
 
 
