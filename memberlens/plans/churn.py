@@ -83,6 +83,7 @@ class Prepared:
     model: object          # fitted preprocessing pipeline
     features: DataFrame    # CustomerID, split, label, features (vector), cached
     n_train: int
+    inputs: list | None = None   # identity of the input files, when read from a table
 
 
 def prepare(df: DataFrame) -> Prepared:
@@ -97,7 +98,11 @@ def prepare(df: DataFrame) -> Prepared:
 
 
 def prepared(spark: SparkSession, root: str) -> Prepared:
-    return prepare(customers(spark, root))
+    from memberlens.operators.model_store import files_fingerprint
+    from memberlens.sources.tables import table_path
+    p = prepare(customers(spark, root))
+    p.inputs = files_fingerprint(spark, table_path(root, "churn_customers"))
+    return p
 
 
 def preprocessing_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -140,9 +145,24 @@ def churn_features(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- models -----------------------------------------------------------------------------
 
+#: Everything besides the learner that decides a fit: the split and the cleaning rules.
+FIT_SETTINGS = {"split_seed": feat.SPLIT_SEED, "test_percent": feat.TEST_PERCENT,
+                "replacements": profile.DEFAULT_REPLACEMENTS,
+                "categorical": feat.CATEGORICAL, "numeric": feat.NUMERIC}
+
+
+def fit(p: Prepared, estimator):
+    """Fit on training rows; a model fitted before on the same input files and settings is
+    loaded from the model store instead."""
+    train = p.features.filter(F.col("split") == "train")
+    if p.inputs is None:
+        return estimator.fit(train)
+    from memberlens.operators.model_store import fit_or_load
+    return fit_or_load(p.features.sparkSession, estimator, train, p.inputs, FIT_SETTINGS)
+
+
 def fit_and_score(p: Prepared, estimator) -> DataFrame:
-    fitted = estimator.fit(p.features.filter(F.col("split") == "train"))
-    return models.churn_probability(fitted.transform(p.features))
+    return models.churn_probability(fit(p, estimator).transform(p.features))
 
 
 def _accuracy(p: Prepared, estimator) -> DataFrame:
@@ -270,10 +290,9 @@ def churn_tuning_run(spark: SparkSession, root: str, parallelism: int = 8) -> Da
     fit overlaps the rest. Scores are validation scores on the one holdout split, not
     cross-validation."""
     p = prepared(spark, root)
-    train = p.features.filter(F.col("split") == "train")
 
     def final():
-        model = models.boosted_trees(**TUNED).fit(train)
+        model = fit(p, models.boosted_trees(**TUNED))
         return [("final", 0.0, models._test_accuracy(model.transform(p.features)))]
 
     trees = models.sweep_jobs(p.features, "n_trees", TREES_GRID,
@@ -306,7 +325,7 @@ def churn_scoring(spark: SparkSession, root: str) -> DataFrame:
     workbooks' customers after the same cleaning; an unseen level fails the job."""
     from memberlens.sources import workbooks
     p = prepared(spark, root)
-    model = models.boosted_trees(**TUNED).fit(p.features.filter(F.col("split") == "train"))
+    model = fit(p, models.boosted_trees(**TUNED))
     new_rows = profile.clean(workbooks.ingest(workbook_files(spark, root)))
     scored = models.churn_probability(model.transform(p.model.transform(new_rows)))
     return scored.select("path", "CustomerID", "probability", "prediction")

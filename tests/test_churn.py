@@ -135,3 +135,23 @@ def test_prefix_scoring_equals_separate_fits(spark):
     separate = [models._test_accuracy(models.boosted_trees(max_depth=3, n_trees=k, learning_rate=0.4)
                                       .fit(train).transform(p.features)) for k in (1, 3, 5)]
     assert prefixes == pytest.approx(separate)
+
+
+def test_model_store_reuses_a_fit_with_the_same_inputs_and_settings(spark):
+    from memberlens.operators import model_store
+    from memberlens.plans import churn
+    p = churn.prepared(spark, data_dir("sf0.001"))
+    est = models.boosted_trees(max_depth=3, n_trees=3)
+    first = churn.fit(p, est)
+    key = model_store.fingerprint(est, p.inputs, churn.FIT_SETTINGS)
+    from memberlens.session import checkpoint_root
+    stored = f"{checkpoint_root(spark)}/memberlens/models/GBTClassifier-{key}/metadata/_SUCCESS"
+    assert model_store._exists(spark, stored)
+    again = churn.fit(p, est)
+    assert type(again).__name__ == "GBTClassificationModel"
+    assert again.treeWeights == first.treeWeights
+    a = sorted(map(tuple, first.transform(p.features).select("CustomerID", "prediction").collect()))
+    b = sorted(map(tuple, again.transform(p.features).select("CustomerID", "prediction").collect()))
+    assert a == b
+    other = model_store.fingerprint(models.boosted_trees(max_depth=4, n_trees=3), p.inputs, churn.FIT_SETTINGS)
+    assert other != key
