@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -43,16 +44,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+_locks: dict[str, threading.Lock] = {}
+_locks_guard = threading.Lock()
+
+
+def _lock(key: str) -> threading.Lock:
+    with _locks_guard:
+        return _locks.setdefault(key, threading.Lock())
+
+
 def fit_or_load(spark: SparkSession, estimator, train, inputs: list, settings: dict | None = None):
-    """The stored model for this fingerprint, or a new fit saved for the next caller."""
+    """The stored model for this fingerprint, or a new fit saved for the next caller.
+
+    Concurrent requests for one fingerprint (two grid points with the same settings) fit once:
+    the later caller waits and loads the saved model."""
     key = fingerprint(estimator, inputs, settings)
     path = f"{checkpoint_root(spark)}/memberlens/models/{type(estimator).__name__}-{key}"
     model_class = _model_class(estimator)
-    if _exists(spark, f"{path}/metadata/_SUCCESS"):
-        return model_class.load(path)
-    model = estimator.fit(train)
-    model.write().overwrite().save(path)
-    return model
+    with _lock(key):
+        if _exists(spark, f"{path}/metadata/_SUCCESS"):
+            return model_class.load(path)
+        model = estimator.fit(train)
+        model.write().overwrite().save(path)
+        return model
 
 
 def _model_class(estimator):

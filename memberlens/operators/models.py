@@ -92,7 +92,8 @@ def _parallel(jobs, parallelism: int):
         return list(pool.map(lambda job: job(), jobs))
 
 
-def sweep_jobs(features: DataFrame, param: str, values, settings: dict | None = None) -> list:
+def sweep_jobs(features: DataFrame, param: str, values, settings: dict | None = None,
+               fitter=None) -> list:
     """Independent fits for a holdout sweep of ``param``; each job returns result rows.
 
     ``param`` is ``max_depth``, ``learning_rate`` or ``n_trees``. A learning rate of 0 learns
@@ -102,10 +103,11 @@ def sweep_jobs(features: DataFrame, param: str, values, settings: dict | None =
     """
     settings = dict(settings or {})
     train = features.filter(F.col("split") == "train")
+    fitter = fitter or (lambda estimator: estimator.fit(train))
     values = list(values)
     if param == "n_trees":
         def long_fit():
-            model = boosted_trees(**{**settings, "n_trees": max(values)}).fit(train)
+            model = fitter(boosted_trees(**{**settings, "n_trees": max(values)}))
             return [(param, float(k), a) for k, a in zip(values, prefix_accuracies(model, features, values))]
         return [long_fit]
 
@@ -115,7 +117,7 @@ def sweep_jobs(features: DataFrame, param: str, values, settings: dict | None =
                 base = majority(features).filter(F.col("split") == "test").collect()[0]
                 return [(param, float(value), float(base["accuracy"]))]
             est = boosted_trees(**{**settings, param: value})
-            return [(param, float(value), _test_accuracy(est.fit(train).transform(features)))]
+            return [(param, float(value), _test_accuracy(fitter(est).transform(features)))]
         return run
 
     return [job(v) for v in values]
@@ -127,9 +129,10 @@ def run_jobs(jobs, parallelism: int = 8) -> list:
 
 
 def sweep(features: DataFrame, param: str, values, settings: dict | None = None,
-          parallelism: int = 8) -> list[tuple[str, float, float]]:
-    """Holdout accuracy of boosted trees on the test rows for each value of ``param``."""
-    return run_jobs(sweep_jobs(features, param, values, settings), parallelism)
+          parallelism: int = 8, fitter=None) -> list[tuple[str, float, float]]:
+    """Holdout accuracy of boosted trees on the test rows for each value of ``param``.
+    ``fitter`` (estimator -> fitted model) defaults to a plain fit on the training rows."""
+    return run_jobs(sweep_jobs(features, param, values, settings, fitter), parallelism)
 
 
 def prefix_accuracies(model, features: DataFrame, sizes, chunk: int = 50) -> list[float]:

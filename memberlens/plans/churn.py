@@ -265,7 +265,7 @@ SWEEP_SCHEMA = "param string, value double, validation_accuracy double"
 
 def _sweep(spark: SparkSession, root: str, param: str, values, settings: dict) -> DataFrame:
     p = prepared(spark, root)
-    rows = models.sweep(p.features, param, values, settings)
+    rows = models.sweep(p.features, param, values, settings, fitter=lambda est: fit(p, est))
     p.features.unpersist()
     return spark.createDataFrame(rows, SWEEP_SCHEMA)
 
@@ -295,10 +295,11 @@ def churn_tuning_run(spark: SparkSession, root: str, parallelism: int = 8) -> Da
         model = fit(p, models.boosted_trees(**TUNED))
         return [("final", 0.0, models._test_accuracy(model.transform(p.features)))]
 
+    stored = lambda est: fit(p, est)
     trees = models.sweep_jobs(p.features, "n_trees", TREES_GRID,
-                              {"max_depth": SWEEP_DEPTH_FOR_RATE, "learning_rate": SWEEP_RATE_FOR_TREES})
-    depth = models.sweep_jobs(p.features, "max_depth", DEPTH_GRID, {})
-    rate = models.sweep_jobs(p.features, "learning_rate", RATE_GRID, {"max_depth": SWEEP_DEPTH_FOR_RATE})
+                              {"max_depth": SWEEP_DEPTH_FOR_RATE, "learning_rate": SWEEP_RATE_FOR_TREES}, stored)
+    depth = models.sweep_jobs(p.features, "max_depth", DEPTH_GRID, {}, stored)
+    rate = models.sweep_jobs(p.features, "learning_rate", RATE_GRID, {"max_depth": SWEEP_DEPTH_FOR_RATE}, stored)
     rows = models.run_jobs(trees + [final] + depth + rate, parallelism)
     p.features.unpersist()
     return spark.createDataFrame(rows, SWEEP_SCHEMA)
