@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberlens.functions.dates import iso
+from memberlens.session import ship_package
 
 #: Default message key, a caller setting of the messaging system.
 DEFAULT_MESSAGE_KEY = "crmSync"
@@ -158,6 +159,7 @@ def deliver(batches_df: DataFrame, transport, retries: int = 3, backoff: float =
                 out.append((batch_id, int(size), int(status), attempt))
             yield pd.DataFrame(out, columns=["batch_id", "size", "status", "attempts"])
 
+    ship_package(batches_df.sparkSession)
     return batches_df.mapInPandas(send_partition, DELIVERY_SCHEMA)
 
 

@@ -64,3 +64,31 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def local_path(path: str) -> str:
     """A ``file:`` URI as a plain path for Python-side file IO on a shared mount."""
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, as ``--py-files`` would.
+
+    Jobs that run Python on executors (Arrow batches in ``mapInPandas``) call this first. When
+    the package is already installed on the workers this only adds a small zip; it is built
+    once per application on the driver and Spark distributes it to every executor.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="memberlens-pyfiles-"), "memberlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _shipped.add(sc.applicationId)
