@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from memberlens.sources import segment_files, upload_lines
 from memberlens.sources.tables import read_table
 
 DEFAULT_AS_OF = "2021-12-20"
+_log = logging.getLogger(__name__)
 
 #: Purchaser metrics as handed over in CSV by the older script.
 METRICS_CSV = T.StructType([
@@ -31,7 +33,9 @@ def segment_csv_export(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
     """Write the day's segments as CSV with a header; return the rows read back."""
     path = path or work_dir(spark, "segment-csv")
     segment_files.write_csv(rfm.rfm_segments(spark, root, as_of), path)
-    return segment_files.read_csv(spark, path)
+    back = segment_files.read_csv(spark, path)
+    _log.info("segment CSV %s: %d rows read back", path, back.count())
+    return back
 
 
 def segment_json_export(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
@@ -88,7 +92,9 @@ def segment_csv_load(spark: SparkSession, root: str, target: str | None = None)
     """Load the raw upload lines: valid rows go to a history table, bad lines to quarantine."""
     target = target or work_dir(spark, "segment-load")
     lines = read_table(spark, root, "segment_upload_lines")
-    load_segment_lines(spark, lines, target + "/history", target + "/quarantine")
+    report = load_segment_lines(spark, lines, target + "/history", target + "/quarantine")
+    _log.info("segment load into %s: %d loaded, %d quarantined, %d rows in the table",
+              target, report.loaded, report.rejected, report.table_rows)
     return (spark.read.parquet(target + "/history")
             .select("file_name", "line_no", "member_id", "category", "rfm_score", "created_on"))
 
