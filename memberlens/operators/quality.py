@@ -2,7 +2,7 @@
 
 Each report is a handful of aggregates over one scan (plus one grouped count per uniqueness
 check); rows are never changed or removed. The single-row aggregates are unpivoted into one
-row per check, so every check appears, with 0 when nothing fails.
+row per check and unioned, so every check appears, with 0 when nothing fails.
 """
 
 from __future__ import annotations
@@ -19,6 +19,15 @@ def _unpivot(one_row: DataFrame, checks: list[str]) -> DataFrame:
         "check", F.col("failing").cast("bigint").alias("failing"))
 
 
+def _report(parts: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """One ``(check, failing)`` row per check, from single-row aggregates (a union, no join)."""
+    out = None
+    for one_row, checks in parts:
+        rows = _unpivot(one_row, checks)
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def _repeated_rows(df: DataFrame, cols: list[str], name: str) -> DataFrame:
     """Rows whose key occurs two or more times, every such row counted (one grouped count)."""
     return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
@@ -39,10 +48,8 @@ def order_checks(orders: DataFrame, members: DataFrame, as_of: str) -> DataFrame
                .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("unknown_member")))
     ids = _repeated_rows(orders, ["id"], "repeated_id")
     rows = _repeated_rows(orders, orders.columns, "repeated_row")
-    checks = ["null_amount", "null_order_type", "null_status", "bad_order_date", "after_as_of",
-              "unknown_member", "repeated_id", "repeated_row"]
-    # Each side is a single-row aggregate: the cross joins combine four one-row tables.
-    return _unpivot(scan.crossJoin(unknown).crossJoin(ids).crossJoin(rows), checks)
+    return _report([(scan, ["null_amount", "null_order_type", "null_status", "bad_order_date", "after_as_of"]),
+                    (unknown, ["unknown_member"]), (ids, ["repeated_id"]), (rows, ["repeated_row"])])
 
 
 def member_checks(members: DataFrame, as_of: str) -> DataFrame:
@@ -55,8 +62,8 @@ def member_checks(members: DataFrame, as_of: str) -> DataFrame:
         F.count_if(F.col("date_created_ist").isNull()).alias("null_signup"),
         F.count_if(F.col("date_created_ist") > F.lit(iso(as_of)).cast("date")).alias("future_signup"))
     ids = _repeated_rows(members, ["_id"], "repeated_id")
-    checks = ["null_type", "retailer_variant", "null_flag", "null_signup", "future_signup", "repeated_id"]
-    return _unpivot(scan.crossJoin(ids), checks)
+    return _report([(scan, ["null_type", "retailer_variant", "null_flag", "null_signup", "future_signup"]),
+                    (ids, ["repeated_id"])])
 
 
 def late_arrivals(orders: DataFrame, members: DataFrame, as_of: str, run_start_day: str,

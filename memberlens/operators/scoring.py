@@ -70,6 +70,8 @@ def _with_cuts(base: DataFrame, quantiles: DataFrame, groups: tuple[str, ...]) -
     cuts = F.broadcast(_cut_row(quantiles, groups))
     if groups:
         return base.join(cuts, list(groups), "left")
+    # Without groups the cut table is one row (a global aggregate): attaching it to every
+    # member is a broadcast of twelve numbers, not a pairing of rows.
     return base.crossJoin(cuts)
 
 
