@@ -17,17 +17,17 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.llm.common import prepare_workers, read_table, text_bytes
+from memberlens.llm.common import prepare_workers, read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 MAX_BITS = 19
 BLOCKS, BLOCK_BITS = 4, 16
-#: Characters that separate words: ASCII white space and signs. Letters are lowered.
-_PLAIN = bytes(ord(chr(b).lower()) if b >= 128 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
+#: ASCII white space and signs separate words; texts come in lower case.
+_PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 #: Text of a benchmark that the index may hold. It goes to every task, so its size is checked.
 MAX_BENCHMARK_BYTES = 64 << 20
 
@@ -146,6 +146,10 @@ class ItemIndex:
         return int(self.similarity * size * self.spread)
 
 
+def _lowered() -> Column:
+    return F.coalesce(F.lower("text"), F.lit("")).cast("binary")
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
                       max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with ``items``: a map from each benchmark item found to its similarity.
@@ -156,7 +160,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     """
     spark = docs.sparkSession
     prepare_workers(spark)
-    items = benchmark.select("item_id", text_bytes().alias("text")).where("octet_length(text) > 0")
+    items = benchmark.select("item_id", _lowered().alias("text")).where("octet_length(text) > 0")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > MAX_BENCHMARK_BYTES:
         raise ValueError(f"the benchmark has {size} bytes of text, more than {MAX_BENCHMARK_BYTES}")
@@ -168,7 +172,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
         return pa.array([list(index.value.search(t.as_py()).items()) for t in texts],
                         pa.map_(pa.int64(), pa.float64()))
 
-    return docs.withColumn("items", found(text_bytes()))
+    return docs.withColumn("items", found(_lowered()))
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
