@@ -71,6 +71,5 @@ def fit_or_load(spark: SparkSession, estimator, train, inputs: list, settings: d
 
 def _model_class(estimator):
     from pyspark.ml import classification as c
-    return {c.GBTClassifier: c.GBTClassificationModel,
-            c.DecisionTreeClassifier: c.DecisionTreeClassificationModel,
+    return {c.DecisionTreeClassifier: c.DecisionTreeClassificationModel,
             c.LogisticRegression: c.LogisticRegressionModel}[type(estimator)]

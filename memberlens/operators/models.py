@@ -1,4 +1,4 @@
-"""Churn classifiers on MLlib, their evaluation and holdout sweeps.
+"""Churn classifiers, their evaluation and holdout sweeps.
 
 Every learner is fitted on training rows of a cached feature frame and scored on both splits.
 They match the capability of the original learners, not their exact predictions:
@@ -6,18 +6,19 @@ They match the capability of the original learners, not their exact predictions:
 * logistic regression with an L2 penalty of inverse strength ``C``: the summed log loss plus
   ``||w||^2 / 2`` equals MLlib's mean loss with ``regParam = 1 / (C * n_train)``;
 * a Gini decision tree grown to depth 30, thresholds binned;
-* gradient-boosted trees with logistic loss (first-order boosting, not second-order; the only
-  accepted penalty settings are ``alpha = 0`` and ``lambda = 1``, others are rejected).
+* gradient-boosted trees with logistic loss and both penalties on leaf values, from
+  :mod:`memberlens.operators.boosting`.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
-                                       LogisticRegression)
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from memberlens.operators.boosting import BoostedModel, BoostedTrees
+
 SPLITS = ("train", "test")
 
 
@@ -33,15 +34,10 @@ def decision_tree(seed: int = 42, max_depth: int = 30, max_bins: int = 256) -> D
 
 
 def boosted_trees(max_depth: int = 6, learning_rate: float = 0.3, n_trees: int = 100,
-                  alpha: float = 0.0, lam: float = 1.0, seed: int = 42,
-                  max_bins: int = 32) -> GBTClassifier:
-    if alpha != 0.0 or lam != 1.0:
-        raise ValueError("boosted trees accept only alpha=0 and lambda=1")
+                  alpha: float = 0.0, lam: float = 1.0) -> BoostedTrees:
     if not 0.0 < learning_rate <= 1.0:
         raise ValueError("learning rate must lie in (0, 1]")
-    return GBTClassifier(featuresCol="features", labelCol="label", lossType="logistic",
-                         maxDepth=max_depth, stepSize=learning_rate, maxIter=n_trees,
-                         maxBins=max_bins, seed=seed, cacheNodeIds=True, checkpointInterval=10)
+    return BoostedTrees(max_depth, learning_rate, n_trees, alpha, lam)
 
 
 def churn_probability(predictions: DataFrame) -> DataFrame:
@@ -135,29 +131,11 @@ def sweep(features: DataFrame, param: str, values, settings: dict | None = None,
     return run_jobs(sweep_jobs(features, param, values, settings, fitter), parallelism)
 
 
-def prefix_accuracies(model, features: DataFrame, sizes, chunk: int = 50) -> list[float]:
-    """Test accuracy of the first ``k`` trees of a boosted model, for every ``k`` in ``sizes``.
-
-    Each tree scores the test rows once; trees are applied in chunks whose weighted votes are
-    appended to one array column, with a checkpoint after each chunk so no plan grows with the
-    ensemble. A prefix predicts churn when its weighted margin is positive, as the full model
-    does.
-    """
-    votes = features.filter(F.col("split") == "test").select(
-        "label", "features", F.array().cast("array<double>").alias("_v"))
-    pairs = list(zip(model.trees, model.treeWeights))
-    for start in range(0, len(pairs), chunk):
-        scored = votes
-        cols = []
-        for i, (tree, weight) in enumerate(pairs[start:start + chunk], start=start):
-            name = f"_t{i}"
-            scored = tree.setPredictionCol(name).transform(scored)
-            cols.append(F.col(name) * F.lit(float(weight)))
-        votes = scored.select("label", "features", F.concat(F.col("_v"), F.array(*cols)).alias("_v"))
-        votes = votes.checkpoint(eager=True)
-    aggs = []
-    for k in sizes:
-        margin = F.aggregate(F.slice(F.col("_v"), 1, int(k)), F.lit(0.0), lambda acc, x: acc + x)
-        aggs.append(F.avg(((margin > 0).cast("int") == F.col("label")).cast("double")).alias(f"k{k}"))
-    row = votes.agg(*aggs).collect()[0]
-    return [float(row[f"k{k}"]) for k in sizes]
+def prefix_accuracies(model: BoostedModel, features: DataFrame, sizes) -> list[float]:
+    """Test accuracy of the first ``k`` trees of a boosted model, for every ``k`` in ``sizes``
+    (ascending). All are scored in one pass, each tree once."""
+    sizes = [int(k) for k in sizes]
+    scored = model.margins(features.filter(F.col("split") == "test"), sizes)
+    row = scored.agg(*[F.avg(((F.col("margins")[i] > 0).cast("int") == F.col("label")).cast("double"))
+                       for i in range(len(sizes))]).first()
+    return [float("nan") if v is None else float(v) for v in row]

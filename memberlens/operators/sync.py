@@ -21,7 +21,7 @@ import urllib.request
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberlens.functions.dates import iso
@@ -35,13 +35,12 @@ DEFAULT_BATCH_SIZE = 10
 DEFAULT_SHARDS = 64
 #: Messages numbered per shard when the shard count follows the day's volume.
 ROWS_PER_SHARD = 100_000
-MAX_SHARDS = 4096
 
 
-def shards_for(messages: int, rows_per_shard: int = ROWS_PER_SHARD, max_shards: int = MAX_SHARDS) -> int:
+def shards_for(messages: int, rows_per_shard: int = ROWS_PER_SHARD) -> int:
     """Shard count for a day's messages: few shards pack batches fully, enough shards keep each
     numbering window small. Depends only on the count, so a rerun gets the same batch ids."""
-    return max(1, min(max_shards, -(-messages // rows_per_shard)))
+    return max(1, -(-messages // rows_per_shard))
 
 
 def sync_delta(log: DataFrame, as_of: str) -> DataFrame:
@@ -66,6 +65,12 @@ def payloads(delta: DataFrame, key: str = DEFAULT_MESSAGE_KEY,
     return delta.select("member_id", message.alias("message"))
 
 
+def _padded(number: str, width: int) -> Column:
+    """The number with leading zeros up to ``width`` digits; longer numbers stay whole."""
+    text = F.col(number).cast("string")
+    return F.lpad(text, F.greatest(F.length(text), F.lit(width)), F.lit("0"))
+
+
 def batches(messages: DataFrame, as_of: str, batch_size: int = DEFAULT_BATCH_SIZE,
             shards: int = DEFAULT_SHARDS) -> DataFrame:
     """Request bodies ``(batch_id, size, body)`` covering every message once."""
@@ -88,8 +93,7 @@ def batches(messages: DataFrame, as_of: str, batch_size: int = DEFAULT_BATCH_SIZ
         F.sum("_n").cast("int").alias("size"))
     copies = F.flatten(F.transform(F.col("_items"), lambda x: F.array_repeat(x["message"], x["_n"])))
     return grouped.select(
-        F.concat_ws("-", F.lit(iso(as_of)), F.lpad(F.col("_shard").cast("string"), 5, "0"),
-                    F.lpad(F.col("_batch").cast("string"), 6, "0")).alias("batch_id"),
+        F.concat_ws("-", F.lit(iso(as_of)), _padded("_shard", 5), _padded("_batch", 6)).alias("batch_id"),
         "size",
         F.concat(F.lit("["), F.array_join(copies, ","), F.lit("]")).alias("body"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from memberlens.operators import churn_profile as profile
 from memberlens.operators import features as feat
 from memberlens.operators import models
+from memberlens.operators.boosting import BoostedTrees
 from memberlens.sources.tables import read_table
 
 _log = logging.getLogger(__name__)
@@ -105,23 +106,26 @@ def prepared(spark: SparkSession, root: str) -> Prepared:
     return p
 
 
+def _scaler(spark: SparkSession, root: str):
+    """Cleaned rows, and the numeric preprocessing fitted on the training rows among them."""
+    rows = feat.with_split(profile.clean(customers(spark, root)))
+    return rows, feat.MeanImputeScaler(feat.NUMERIC).fit(rows.filter(F.col("split") == "train"))
+
+
 def preprocessing_stats(spark: SparkSession, root: str) -> DataFrame:
-    p = prepared(spark, root)
-    stats = feat.scaler_of(p.model).stats
+    stats = _scaler(spark, root)[1].stats
     return spark.createDataFrame([(c, float(m) if m is not None else None, float(s))
                                   for c, (m, s) in stats.items()], "column string, mean double, std double")
 
 
 def impute_mean(spark: SparkSession, root: str) -> DataFrame:
-    p = prepared(spark, root)
-    scaler = feat.scaler_of(p.model)
-    return p.rows.select("CustomerID", *[scaler.imputed(c).alias(c) for c in feat.NUMERIC])
+    rows, scaler = _scaler(spark, root)
+    return rows.select("CustomerID", *[scaler.imputed(c).alias(c) for c in feat.NUMERIC])
 
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
-    p = prepared(spark, root)
-    scaler = feat.scaler_of(p.model)
-    return p.rows.select("CustomerID", *[scaler.scaled(c).alias(c) for c in feat.NUMERIC])
+    rows, scaler = _scaler(spark, root)
+    return rows.select("CustomerID", *[scaler.scaled(c).alias(c) for c in feat.NUMERIC])
 
 
 def one_hot(spark: SparkSession, root: str) -> DataFrame:
@@ -155,7 +159,7 @@ def fit(p: Prepared, estimator):
     """Fit on training rows; a model fitted before on the same input files and settings is
     loaded from the model store instead."""
     train = p.features.filter(F.col("split") == "train")
-    if p.inputs is None:
+    if p.inputs is None or isinstance(estimator, BoostedTrees):
         return estimator.fit(train)
     from memberlens.operators.model_store import fit_or_load
     return fit_or_load(p.features.sparkSession, estimator, train, p.inputs, FIT_SETTINGS)
@@ -190,7 +194,8 @@ def evaluation(scored: DataFrame) -> DataFrame:
 
 
 def majority_baseline(spark: SparkSession, root: str) -> DataFrame:
-    return models.majority(prepared(spark, root).features)
+    rows = feat.with_split(profile.clean(customers(spark, root)))
+    return models.majority(rows.select("split", F.col("Churn").cast("int").alias("label")))
 
 
 def churn_predictions(spark: SparkSession, root: str) -> DataFrame:

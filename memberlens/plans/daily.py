@@ -67,9 +67,9 @@ class SegmentStore:
                 .parquet(f"{self.log_path}/created_on={day}")
                 .withColumn("created_on", F.lit(day)))
 
-    def write_log_day(self, rows: DataFrame) -> None:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("created_on").parquet(self.log_path))
+    def write_log_day(self, rows: DataFrame, day: str) -> None:
+        """Replace the day's partition, also by an empty one."""
+        rows.drop("created_on").write.mode("overwrite").parquet(f"{self.log_path}/created_on={day}")
 
 
 def bootstrap_store(spark: SparkSession, rows: DataFrame, store_root: str, label: str) -> SegmentStore:
@@ -112,7 +112,7 @@ def run_daily(spark: SparkSession, root: str, store_root: str, as_of: str, today
     report.loaded_rows = todays.count()
 
     if "log" in steps:
-        store.write_log_day(changes_against(todays, previous))
+        store.write_log_day(changes_against(todays, previous), as_of)
         report.logged_rows = store.log_day(as_of).count()
         report.steps_done.append("log")
     if "snapshot" in steps:

@@ -61,6 +61,11 @@ def scores_from_metrics_csv(spark: SparkSession, path: str, as_of: str = DEFAULT
     return scoring.rfm_scores(base, scoring.rfm_quantiles(base))
 
 
+LOADED_SCHEMA = ("line_no long, member_id string, category string, rfm_score string, created_on string, "
+                 "file_name string")
+REJECTED_SCHEMA = "line_no long, line string, reason string, file_name string"
+
+
 @dataclass
 class LoadReport:
     loaded: int
@@ -75,17 +80,21 @@ def load_segment_lines(spark: SparkSession, lines: DataFrame, history_path: str,
     Both outputs are partitioned by source file and replace only the partitions of the files
     in this load, so loading the same files again changes nothing.
     """
-    valid = upload_lines.valid_rows(lines)
-    refused = upload_lines.rejects(lines)
-    (valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").parquet(history_path))
-    (refused.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").parquet(quarantine_path))
-    files = [r[0] for r in lines.select("file_name").distinct().collect()]
-    loaded = spark.read.parquet(history_path)
-    return LoadReport(loaded=loaded.filter(F.col("file_name").isin(files)).count(),
-                      rejected=spark.read.parquet(quarantine_path).filter(F.col("file_name").isin(files)).count(),
-                      table_rows=loaded.count())
+    # A row without a line number marks each loaded file in both tables, so that a corrected
+    # file also replaces rows of a kind that it no longer has.
+    marks = lines.select("file_name").distinct()
+    counts = []
+    for rows, path, schema in ((upload_lines.valid_rows(lines), history_path, LOADED_SCHEMA),
+                               (upload_lines.rejects(lines), quarantine_path, REJECTED_SCHEMA)):
+        (rows.unionByName(marks, allowMissingColumns=True).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(path))
+        table = _loaded(spark, path, schema)
+        counts += [table.join(marks, "file_name", "left_semi").count(), table]
+    return LoadReport(loaded=counts[0], rejected=counts[2], table_rows=counts[1].count())
+
+
+def _loaded(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).where("line_no IS NOT NULL")
 
 
 def segment_csv_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -95,7 +104,7 @@ def segment_csv_load(spark: SparkSession, root: str, target: str | None = None)
     report = load_segment_lines(spark, lines, target + "/history", target + "/quarantine")
     _log.info("segment load into %s: %d loaded, %d quarantined, %d rows in the table",
               target, report.loaded, report.rejected, report.table_rows)
-    return (spark.read.parquet(target + "/history")
+    return (_loaded(spark, target + "/history", LOADED_SCHEMA)
             .select("file_name", "line_no", "member_id", "category", "rfm_score", "created_on"))
 
 

@@ -1,4 +1,4 @@
-"""SQL (DuckDB dialect) stating the results of the history jobs, in the self-join and rank shape."""
+"""SQL (DuckDB dialect) stating the results of the history jobs, as one ranking per member."""
 
 _RANK = ("ROW_NUMBER() OVER (PARTITION BY member_id ORDER BY created_on DESC, "
          "category DESC NULLS LAST, rfm_score DESC NULLS LAST)")
@@ -8,25 +8,24 @@ def _ranked(table: str, where: str = "TRUE") -> str:
     return f"SELECT *, {_RANK} AS rk FROM {table} WHERE {where}"
 
 
+#: Each member's newest row with the category before it and the number of rows.
+_NEWEST = """
+SELECT *, LEAD(category) OVER newest_first AS previous_category,
+       COUNT(*) OVER (PARTITION BY member_id) AS n_rows
+FROM segment_history WHERE member_id IS NOT NULL
+WINDOW newest_first AS (PARTITION BY member_id ORDER BY created_on DESC, category DESC NULLS LAST,
+                        rfm_score DESC NULLS LAST)
+QUALIFY ROW_NUMBER() OVER newest_first = 1
+"""
+
 SEGMENT_CHANGES_SQL = f"""
-WITH r AS ({_ranked('segment_history')}),
-     t1 AS (SELECT * FROM r WHERE rk = 1),
-     t2 AS (SELECT * FROM r WHERE rk = 2)
-SELECT DISTINCT member_id, category, rfm_score, created_on FROM (
-  SELECT t1.member_id, t1.category, t1.rfm_score, t1.created_on
-  FROM t1 JOIN t2 ON t1.member_id = t2.member_id WHERE t1.category != t2.category
-  UNION ALL
-  SELECT t1.member_id, t1.category, t1.rfm_score, t1.created_on
-  FROM t1 LEFT JOIN t2 ON t1.member_id = t2.member_id
-  WHERE t1.member_id IS NOT NULL AND t2.member_id IS NULL) x
+SELECT member_id, category, rfm_score, created_on FROM ({_NEWEST})
+WHERE n_rows = 1 OR category <> previous_category
 """
 
 CHANGED_MEMBERS_SQL = f"""
-WITH r AS ({_ranked('segment_history')}),
-     t1 AS (SELECT * FROM r WHERE rk = 1),
-     t2 AS (SELECT * FROM r WHERE rk = 2)
-SELECT t1.member_id, t1.category, t1.rfm_score, t1.created_on, t2.category AS previous_category
-FROM t1 JOIN t2 ON t1.member_id = t2.member_id WHERE t1.category != t2.category
+SELECT member_id, category, rfm_score, created_on, previous_category FROM ({_NEWEST})
+WHERE category <> previous_category
 """
 
 NEW_MEMBERS_SQL = """

@@ -17,12 +17,12 @@ from memberlens.functions.dates import is_iso_date
 HEADER = "member_id,category,rfm_score,created_on"
 #: One field: quoted sections ("" escapes a quote) and runs of plain characters.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]++)*+'
-SCORE_PATTERN = r"^(000|[1-5]{3})$"
+SCORE_PATTERN = r"^(000|[1-5]{3})\z"
 REASONS = ("unclosed_quote", "field_count", "empty_member", "bad_score", "bad_date")
 
 
 def clean_line(line: Column) -> Column:
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.regexp_replace(no_cr, "^﻿", "")
 
 

@@ -4,10 +4,11 @@ import io
 import zipfile
 from xml.sax.saxutils import escape
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from memberlens.operators import churn_profile as profile
+from memberlens.operators import boosting, churn_profile as profile
 from memberlens.operators import features as feat
 from memberlens.operators import models
 from memberlens.sources import workbooks
@@ -74,11 +75,23 @@ def test_models_beat_the_majority_class(spark, name):
     assert acc["test"] > base["test"]
 
 
-def test_boosting_penalties_other_than_defaults_are_rejected():
-    with pytest.raises(ValueError):
-        models.boosted_trees(alpha=0.5)
-    with pytest.raises(ValueError):
-        models.boosted_trees(lam=2.0)
+def test_boosting_penalties_shrink_leaf_values():
+    x, y = np.arange(40.0)[:, None], (np.arange(40) >= 20).astype(float)
+    step = [boosting.fit_trees(x, y, models.boosted_trees(n_trees=1, alpha=a, lam=lam))[1][0][:, 3].max()
+            for a, lam in ((0.0, 1.0), (0.0, 9.0), (5.0, 1.0))]
+    assert step[0] > step[1] > 0 and step[0] > step[2] > 0
+
+
+def test_boosted_trees_match_the_accuracy_of_spark_ml(spark):
+    from pyspark.ml.classification import GBTClassifier
+
+    from memberlens.plans import churn
+    p = churn.prepared(spark, data_dir("sf0.01"))
+    train = p.features.filter(F.col("split") == "train")
+    own = models._test_accuracy(models.boosted_trees(max_depth=4, n_trees=15).fit(train).transform(p.features))
+    other = models._test_accuracy(GBTClassifier(maxDepth=4, maxIter=15, stepSize=0.3, seed=1)
+                                  .fit(train).transform(p.features))
+    assert own > other - 0.03
 
 
 def _xlsx(sheets):
@@ -131,7 +144,7 @@ def test_prefix_scoring_equals_separate_fits(spark):
     p = churn.prepared(spark, data_dir("sf0.001"))
     train = p.features.filter(F.col("split") == "train")
     long_fit = models.boosted_trees(max_depth=3, n_trees=5, learning_rate=0.4).fit(train)
-    prefixes = models.prefix_accuracies(long_fit, p.features, [1, 3, 5], chunk=2)
+    prefixes = models.prefix_accuracies(long_fit, p.features, [1, 3, 5])
     separate = [models._test_accuracy(models.boosted_trees(max_depth=3, n_trees=k, learning_rate=0.4)
                                       .fit(train).transform(p.features)) for k in (1, 3, 5)]
     assert prefixes == pytest.approx(separate)
@@ -141,17 +154,17 @@ def test_model_store_reuses_a_fit_with_the_same_inputs_and_settings(spark):
     from memberlens.operators import model_store
     from memberlens.plans import churn
     p = churn.prepared(spark, data_dir("sf0.001"))
-    est = models.boosted_trees(max_depth=3, n_trees=3)
+    est = models.decision_tree(max_depth=3)
     first = churn.fit(p, est)
     key = model_store.fingerprint(est, p.inputs, churn.FIT_SETTINGS)
     from memberlens.session import checkpoint_root
-    stored = f"{checkpoint_root(spark)}/memberlens/models/GBTClassifier-{key}/metadata/_SUCCESS"
+    stored = f"{checkpoint_root(spark)}/memberlens/models/DecisionTreeClassifier-{key}/metadata/_SUCCESS"
     assert model_store._exists(spark, stored)
     again = churn.fit(p, est)
-    assert type(again).__name__ == "GBTClassificationModel"
-    assert again.treeWeights == first.treeWeights
+    assert type(again).__name__ == "DecisionTreeClassificationModel"
+    assert again.toDebugString.split(maxsplit=5)[5:] == first.toDebugString.split(maxsplit=5)[5:]
     a = sorted(map(tuple, first.transform(p.features).select("CustomerID", "prediction").collect()))
     b = sorted(map(tuple, again.transform(p.features).select("CustomerID", "prediction").collect()))
     assert a == b
-    other = model_store.fingerprint(models.boosted_trees(max_depth=4, n_trees=3), p.inputs, churn.FIT_SETTINGS)
+    other = model_store.fingerprint(models.decision_tree(max_depth=4), p.inputs, churn.FIT_SETTINGS)
     assert other != key
