@@ -30,7 +30,7 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose ids a Python worker remembers before it starts afresh.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 class _Remembered(dict):
