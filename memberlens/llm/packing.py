@@ -214,9 +214,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
     order = ["length", "doc_id", "piece"]
-    slices = (docs.select("doc_id", text_bytes().alias("text"))
-              .mapInArrow(_pieces(definition, size, with_ids), schema)
-              .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
+    # Written first: finding the borders of the slices reads the pieces once more.
+    pieces = (docs.select("doc_id", text_bytes().alias("text"))
+              .mapInArrow(_pieces(definition, size, with_ids), schema).checkpoint())
+    slices = (pieces.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
               .sortWithinPartitions(*order)
               .checkpoint())
     # At most one row per length and slice border: bounded by the sequence length and the slices.
