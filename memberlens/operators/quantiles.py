@@ -13,8 +13,6 @@ Exact cut points use linear interpolation between order statistics: for ``n`` so
 * ``sort`` never holds a group in one task: values are first counted per distinct value
   (partial aggregation), then placed by :func:`weighted_positions`, and only the rows holding
   the wanted order statistics are kept. Use it for nearly-unique metrics such as revenue.
-* ``auto`` measures the distinct count with a HyperLogLog sketch and picks ``aggregate`` up to
-  ``max_exact_distinct`` values, ``sort`` above.
 """
 
 from __future__ import annotations
@@ -25,7 +23,6 @@ from pyspark.sql import functions as F
 from memberlens.operators.ranking import weighted_positions
 
 QUINTILE_CUTS = (0.2, 0.4, 0.6, 0.8)
-DEFAULT_MAX_EXACT_DISTINCT = 1_000_000
 
 
 def prob_name(p: float) -> str:
@@ -44,7 +41,7 @@ def _sorted_exact(values: DataFrame, groups: list[str], probs) -> DataFrame:
     distinct_values = values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c"))
     placed = weighted_positions(distinct_values, ["value"], tuple(keys), weight="_c")
     # One row per group: the sizes are tiny and safe to broadcast.
-    sizes = distinct_values.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    sizes = placed.groupBy(*keys).agg(F.max("pos_end").alias("_n"))
     placed = placed.join(F.broadcast(sizes), keys)
     aggs = [F.first("_n").alias("_n")]
     for i, p in enumerate(probs):
@@ -68,30 +65,15 @@ _IMPLEMENTATIONS = {"aggregate": _aggregate_exact, "sort": _sorted_exact}
 
 
 def exact_quantiles(values: DataFrame, probs=QUINTILE_CUTS, groups: tuple[str, ...] = (),
-                    methods: dict[str, str] | None = None, default: str | None = "sort",
-                    max_exact_distinct: int = DEFAULT_MAX_EXACT_DISTINCT,
-                    distinct_bound: int | None = None) -> DataFrame:
+                    methods: dict[str, str] | None = None, default: str | None = "sort") -> DataFrame:
     """Exact interpolated cut points per ``(*groups, metric)``.
 
-    ``methods`` maps metric names to ``aggregate``, ``sort`` or ``auto``; metrics not named use
-    ``default`` (``None`` drops them). ``auto`` picks ``aggregate`` when ``distinct_bound`` (a
-    proven upper bound on distinct values per group, such as the row count of a table the
-    values come from) is within ``max_exact_distinct``; otherwise it runs one small job that
-    sketches the distinct count of each such metric.
+    ``methods`` maps metric names to ``aggregate`` or ``sort``; metrics not named use ``default``
+    (``None`` drops them).
     """
     groups = list(groups)
     methods = dict(methods or {})
     values = values.select(*groups, "metric", F.col("value").cast("double").alias("value"))
-    if distinct_bound is not None and distinct_bound <= max_exact_distinct:
-        methods = {m: ("aggregate" if how == "auto" else how) for m, how in methods.items()}
-    undecided = [m for m, how in methods.items() if how == "auto"]
-    if undecided:
-        sizes = (values.filter(F.col("metric").isin(*undecided))
-                 .groupBy(*groups, "metric").agg(F.approx_count_distinct("value", 0.05).alias("d"))
-                 .groupBy("metric").agg(F.max("d").alias("d")).collect())
-        seen = {r["metric"]: r["d"] for r in sizes}
-        for m in undecided:
-            methods[m] = "sort" if seen.get(m, 0) > max_exact_distinct else "aggregate"
     parts = []
     for how, impl in _IMPLEMENTATIONS.items():
         metrics = [m for m, chosen in methods.items() if chosen == how]

@@ -19,8 +19,8 @@ from memberlens.operators.quantiles import (QUINTILE_CUTS, approx_quantiles, exa
 #: Score axes: output name, base-table column, metric name in the cut-point table.
 AXES = (("recency", "diff_in_date"), ("frequency", "order_count"), ("revenue", "total_payable_amount"))
 #: Recency is measured in days and frequency in orders: few distinct values, so the exact
-#: aggregate is safe. Revenue is nearly unique per member and is sized at run time.
-RFM_QUANTILE_METHODS = {"recency": "aggregate", "frequency": "aggregate", "revenue": "auto"}
+#: aggregate is safe. Revenue is nearly unique per member and is placed by a distributed sort.
+RFM_QUANTILE_METHODS = {"recency": "aggregate", "frequency": "aggregate", "revenue": "sort"}
 
 
 def purchasers(base: DataFrame) -> DataFrame:
@@ -36,16 +36,12 @@ def metric_values(base: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
 
 
 def rfm_quantiles(base: DataFrame, groups: tuple[str, ...] = (), methods=None,
-                  approximate: bool = False, accuracy: int = 10_000,
-                  purchaser_bound: int | None = None) -> DataFrame:
-    """Cut points over purchasers. ``purchaser_bound`` (for instance the member count) bounds
-    the distinct values of every metric and lets revenue use the exact aggregate without a
-    sizing pass when it is small enough."""
+                  approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
+    """Cut points over purchasers. Exact ones read ``base`` more than once, so pass a stored table."""
     values = metric_values(base, groups)
     if approximate:
         return approx_quantiles(values, QUINTILE_CUTS, groups, accuracy)
-    return exact_quantiles(values, QUINTILE_CUTS, groups, methods or RFM_QUANTILE_METHODS, default=None,
-                           distinct_bound=purchaser_bound)
+    return exact_quantiles(values, QUINTILE_CUTS, groups, methods or RFM_QUANTILE_METHODS, default=None)
 
 
 def _cut_row(quantiles: DataFrame, groups: tuple[str, ...]) -> DataFrame:

@@ -3,11 +3,10 @@
 * :func:`sync_delta` selects the change-log rows of one day (a partition-pruned read).
 * :func:`payloads` renders one JSON message per row on the JVM (``to_json`` of a struct).
 * :func:`batches` packs messages into request bodies of at most ``batch_size``. Identical
-  messages are first counted (so a member repeated a million times is one row), then numbered
-  inside hash shards, never in one global window. A message with ``k`` copies spans positions
-  ``[start, start + k)`` of its shard and lands in the batches covering them; every copy is
-  sent exactly once and the last, partial batch of each shard is kept. Batch ids are built from
-  the day, the shard and the batch number, so a rerun over the same input reproduces them.
+  messages are first counted, then cut into chunks of bounded size, and every chunk gets its
+  global position from a distributed sort. A chunk lands in the batches that its positions
+  cover; every copy is sent exactly once and only the last batch can be partial. Batch ids are
+  built from the day and the batch number, so a rerun over the same input reproduces them.
 * :func:`deliver` posts each batch from the executors through a transport, retrying with
   backoff and failing the task (and so the job) when a batch keeps failing.
 """
@@ -21,10 +20,11 @@ import urllib.request
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.functions.dates import iso
+from memberlens.operators.ranking import weighted_positions
 from memberlens.session import ship_package
 
 #: Default message key, a caller setting of the messaging system.
@@ -32,15 +32,8 @@ DEFAULT_MESSAGE_KEY = "crmSync"
 #: Attribute name the messaging system stores the segment under.
 SEGMENT_ATTRIBUTE = "RFM Category"
 DEFAULT_BATCH_SIZE = 10
-DEFAULT_SHARDS = 64
-#: Messages numbered per shard when the shard count follows the day's volume.
-ROWS_PER_SHARD = 100_000
-
-
-def shards_for(messages: int, rows_per_shard: int = ROWS_PER_SHARD) -> int:
-    """Shard count for a day's messages: few shards pack batches fully, enough shards keep each
-    numbering window small. Depends only on the count, so a rerun gets the same batch ids."""
-    return max(1, -(-messages // rows_per_shard))
+#: Copies of one message that are expanded together; more copies make more chunks.
+COPIES_PER_CHUNK = 1_000
 
 
 def sync_delta(log: DataFrame, as_of: str) -> DataFrame:
@@ -72,15 +65,17 @@ def _padded(number: str, width: int) -> Column:
 
 
 def batches(messages: DataFrame, as_of: str, batch_size: int = DEFAULT_BATCH_SIZE,
-            shards: int = DEFAULT_SHARDS) -> DataFrame:
+            copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Request bodies ``(batch_id, size, body)`` covering every message once."""
+    per_chunk = F.lit(copies_per_chunk)
     counted = messages.groupBy("member_id", "message").agg(F.count(F.lit(1)).alias("_k"))
-    shard = F.pmod(F.xxhash64(F.coalesce(F.col("member_id"), F.lit("")), F.col("message")), F.lit(shards))
-    w = (Window.partitionBy("_shard").orderBy("member_id", "message")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = (counted.withColumn("_shard", shard)
-              .withColumn("_end", F.sum("_k").over(w))
-              .withColumn("_start", F.col("_end") - F.col("_k")))
+    chunks = (counted.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                                F.floor((F.col("_k") - 1) / per_chunk))))
+              .withColumn("_copies", F.least(per_chunk, F.col("_k") - F.col("_chunk") * per_chunk)))
+    # Chunks of one message lie side by side after the sort; spread them before they expand.
+    placed = (weighted_positions(chunks, ["member_id", "message", "_chunk"], weight="_copies")
+              .withColumnsRenamed({"pos_start": "_start", "pos_end": "_end"})
+              .repartition("_start"))
     size = F.lit(batch_size)
     pieces = placed.withColumn(
         "_batch", F.explode(F.sequence(F.floor(F.col("_start") / size),
@@ -88,12 +83,12 @@ def batches(messages: DataFrame, as_of: str, batch_size: int = DEFAULT_BATCH_SIZ
     lo = F.greatest(F.col("_start"), F.col("_batch") * size)
     hi = F.least(F.col("_end"), (F.col("_batch") + 1) * size)
     pieces = pieces.withColumn("_n", (hi - lo).cast("int")).withColumn("_pos", lo)
-    grouped = pieces.groupBy("_shard", "_batch").agg(
+    grouped = pieces.groupBy("_batch").agg(
         F.sort_array(F.collect_list(F.struct("_pos", "_n", "message"))).alias("_items"),
         F.sum("_n").cast("int").alias("size"))
     copies = F.flatten(F.transform(F.col("_items"), lambda x: F.array_repeat(x["message"], x["_n"])))
     return grouped.select(
-        F.concat_ws("-", F.lit(iso(as_of)), _padded("_shard", 5), _padded("_batch", 6)).alias("batch_id"),
+        F.concat_ws("-", F.lit(iso(as_of)), _padded("_batch", 6)).alias("batch_id"),
         "size",
         F.concat(F.lit("["), F.array_join(copies, ","), F.lit("]")).alias("body"))
 

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from memberlens.functions.dates import iso, shift
 from memberlens.operators import history, sync
 from memberlens.plans import rfm
-from memberlens.plans.sync import batches_for
 from memberlens.session import local_path, work_dir
 from memberlens.sources import segment_files
 from memberlens.sources.store import VersionedTable
@@ -122,7 +121,7 @@ def run_daily(spark: SparkSession, root: str, store_root: str, as_of: str, today
     if "sync" in steps:
         messages = sync.payloads(sync.sync_delta(store.log_day(as_of), as_of))
         sender = transport or sync.FolderTransport(local_path(store.outbox))
-        outcome = sync.deliver_to(batches_for(messages, as_of, batch_size), sender, store.sync_path(as_of))
+        outcome = sync.deliver_to(sync.batches(messages, as_of, batch_size), sender, store.sync_path(as_of))
         report.batches_sent = outcome.count()
         report.steps_done.append("sync")
     return report

@@ -1,9 +1,8 @@
 """Segmentation jobs: from members and orders to scored, named segments on an as-of date.
 
-The whole job is one lazy plan: scan and filter orders, aggregate per member, join members,
-compute cut points over purchasers, attach them as a broadcast one-row table and project. No
-member rows reach the driver; the only driver-side values are the (bounded) cut points when
-revenue needs the sort-based exact path.
+Orders are filtered, aggregated per member and joined to the members once; that table is stored.
+Cut points over purchasers come from it, join it as a broadcast one-row table, and one projection
+gives scores and segments. No member rows reach the driver.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from memberlens.functions.segments import UNMAPPED
 from memberlens.operators import eligibility, metrics, scoring
 from memberlens.operators.eligibility import DEFAULT_RULES, LEGACY_RULES, LEGACY_TYPE1_RULES
 from memberlens.operators.ranking import with_position
+from memberlens.session import checkpoint_root
 from memberlens.sources.tables import read_table
 
 #: The as-of date the shipped tables are cut for; ``today`` defaults to the day after.
@@ -37,13 +37,11 @@ def base_for(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     return metrics.rfm_base_from_orders(members, orders, as_of, _today(as_of, today))
 
 
-def member_count(spark: SparkSession, root: str) -> int:
-    """Rows of the member table: a bound on purchasers, read without touching any column."""
-    return read_table(spark, root, "members").select().count()
-
-
-def quantiles_for(spark: SparkSession, root: str, base: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
-    return scoring.rfm_quantiles(base, groups, purchaser_bound=member_count(spark, root))
+def stored(base: DataFrame) -> DataFrame:
+    """``base`` written to the shared checkpoint folder: cut points and scores then read one row
+    per member instead of aggregating the orders again each time."""
+    checkpoint_root(base.sparkSession)
+    return base.checkpoint()
 
 
 def eligible_orders(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -85,7 +83,14 @@ def non_purchasers(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -
 
 
 def rfm_quantiles(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return quantiles_for(spark, root, base_for(spark, root, as_of))
+    return scoring.rfm_quantiles(stored(base_for(spark, root, as_of)))
+
+
+def rfm_metrics_sort_quantiles(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The exact cut points with every metric placed by the distributed sort, to check
+    :func:`rfm_quantiles`, which counts days and orders per distinct value."""
+    methods = {axis: "sort" for axis, _ in scoring.AXES}
+    return scoring.rfm_quantiles(stored(base_for(spark, root, as_of)), methods=methods)
 
 
 def rfm_quantiles_approx(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -93,8 +98,8 @@ def rfm_quantiles_approx(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
 
 
 def rfm_scores(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    base = base_for(spark, root, as_of)
-    return scoring.rfm_scores(base, quantiles_for(spark, root, base))
+    base = stored(base_for(spark, root, as_of))
+    return scoring.rfm_scores(base, scoring.rfm_quantiles(base))
 
 
 def rfm_scores_approx(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -102,20 +107,19 @@ def rfm_scores_approx(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
     return scoring.rfm_scores(base, scoring.rfm_quantiles(base, approximate=True))
 
 
-def segments_for(spark: SparkSession, root: str, base: DataFrame,
-                 unmapped_label: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
-    return scoring.rfm_segments(base, quantiles_for(spark, root, base), unmapped_label=unmapped_label,
-                                keep=keep)
+def segments_for(base: DataFrame, unmapped_label: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    base = stored(base)
+    return scoring.rfm_segments(base, scoring.rfm_quantiles(base), unmapped_label=unmapped_label, keep=keep)
 
 
 def rfm_segments(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                  today: str | None = None) -> DataFrame:
     """The segmentation job's result: every member's segment and score on ``as_of``."""
-    return segments_for(spark, root, base_for(spark, root, as_of, today))
+    return segments_for(base_for(spark, root, as_of, today))
 
 
 def rfm_segments_unmapped(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return segments_for(spark, root, base_for(spark, root, as_of), unmapped_label=UNMAPPED)
+    return segments_for(base_for(spark, root, as_of), unmapped_label=UNMAPPED)
 
 
 def segment_counts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -128,7 +132,7 @@ def unmapped_score_codes(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
 
 def segment_profile(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     base = base_for(spark, root, as_of)
-    return scoring.segment_profile(segments_for(spark, root, base, keep=scoring.PROFILE_COLUMNS))
+    return scoring.segment_profile(segments_for(base, keep=scoring.PROFILE_COLUMNS))
 
 
 def member_page(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
@@ -154,8 +158,8 @@ def segment_backfill(spark: SparkSession, root: str, start: str = "2021-12-14",
     """
     members, orders = load(spark, root)
     days = date_range(start, end)
-    base = metrics.rfm_base_multi(members, orders, days)
-    quantiles = quantiles_for(spark, root, base, groups=("created_on",))
+    base = stored(metrics.rfm_base_multi(members, orders, days))
+    quantiles = scoring.rfm_quantiles(base, groups=("created_on",))
     return scoring.rfm_segments(base, quantiles, groups=("created_on",))
 
 
@@ -202,6 +206,6 @@ def cut_point_drift(spark: SparkSession, root: str, start: str = "2021-12-14",
     """The exact cut points of every as-of day from ``start`` to ``end``, one row per day and
     metric, to watch how the quintile boundaries move as orders arrive and age."""
     members, orders = load(spark, root)
-    base = metrics.rfm_base_multi(members, orders, date_range(start, end))
-    return quantiles_for(spark, root, base, groups=("created_on",)).select(
+    base = stored(metrics.rfm_base_multi(members, orders, date_range(start, end)))
+    return scoring.rfm_quantiles(base, groups=("created_on",)).select(
         F.col("created_on").alias("as_of"), "metric", "q20", "q40", "q60", "q80")

@@ -32,14 +32,9 @@ def sync_payloads_with_vendor(spark: SparkSession, root: str, as_of: str = DEFAU
     return sync.payloads(_delta(spark, root, as_of), key, vendor_code)
 
 
-def batches_for(messages: DataFrame, as_of: str, batch_size: int = sync.DEFAULT_BATCH_SIZE) -> DataFrame:
-    """Batches with a shard count sized from the day's message count (one cheap count)."""
-    return sync.batches(messages, as_of, batch_size, sync.shards_for(messages.count()))
-
-
 def sync_batches(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                  batch_size: int = sync.DEFAULT_BATCH_SIZE) -> DataFrame:
-    return batches_for(sync_payloads(spark, root, as_of), as_of, batch_size)
+    return sync.batches(sync_payloads(spark, root, as_of), as_of, batch_size)
 
 
 def sync_delivery(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,

@@ -6,6 +6,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from memberlens.operators import sync
 from memberlens.sources import segment_files, upload_lines
@@ -100,18 +101,25 @@ def test_payloads_are_the_published_message_shape(spark):
 def test_batches_cover_every_message_once_with_partial_batches(spark):
     rows = [("hot", "Champions")] * 23 + [(f"m{i}", "Loyalist") for i in range(7)]
     messages = sync.payloads(spark.createDataFrame(rows, "member_id string, new_rfm string"))
-    for shards in (1, 3):
-        out = sync.batches(messages, "2021-12-20", 10, shards).collect()
-        sizes = [r["size"] for r in out]
-        assert all(1 <= s <= 10 for s in sizes) and sum(sizes) == 30
+    for copies in (4, 10, 1000):
+        out = sync.batches(messages, "2021-12-20", 10, copies).collect()
+        assert sorted(r["size"] for r in out) == [10, 10, 10]
         assert len({r["batch_id"] for r in out}) == len(out)
         sent = Counter(json.dumps(m, sort_keys=True) for r in out for m in json.loads(r["body"]))
         expected = Counter(json.dumps(json.loads(r["message"]), sort_keys=True) for r in messages.collect())
         assert sent == expected
-        again = sync.batches(messages.repartition(4), "2021-12-20", 10, shards).collect()
+        again = sync.batches(messages.repartition(4), "2021-12-20", 10, copies).collect()
         assert sorted(map(tuple, again)) == sorted(map(tuple, out))
-    one_shard = sorted(r["size"] for r in sync.batches(messages, "2021-12-20", 10, 1).collect())
-    assert one_shard == [10, 10, 10]
+    sizes = sorted(r["size"] for r in sync.batches(messages, "2021-12-20", 7).collect())
+    assert sizes == [2, 7, 7, 7, 7]
+
+
+def test_long_batch_numbers_stay_whole_in_the_id(spark):
+    """Made-up messages: one repeated so often that batch numbers get seven digits."""
+    message = spark.range(1_000_003).selectExpr("'m' as member_id", "'{}' as message")
+    ids = sync.batches(message, "2021-12-20", 1).select("batch_id")
+    assert ids.distinct().count() == 1_000_003
+    assert ids.filter(F.col("batch_id") == "2021-12-20-1000002").count() == 1
 
 
 def test_delivery_retries_then_fails(spark):

@@ -202,8 +202,7 @@ def test_grouped_sort_path_equals_aggregate(spark, sf001):
     values = scoring.metric_values(base, ("created_on",))
     methods = {"recency": "aggregate", "frequency": "aggregate", "revenue": "aggregate"}
     a = exact_quantiles(values, groups=("created_on",), methods=methods, default=None)
-    s = exact_quantiles(values, groups=("created_on",), methods={k: "auto" for k in methods}, default=None,
-                        max_exact_distinct=0)
+    s = exact_quantiles(values, groups=("created_on",), methods={k: "sort" for k in methods}, default=None)
     key = lambda r: (r["created_on"], r["metric"])
     a = {key(r): [r["q20"], r["q40"], r["q60"], r["q80"]] for r in a.collect()}
     s = {key(r): [r["q20"], r["q40"], r["q60"], r["q80"]] for r in s.collect()}
