@@ -66,6 +66,25 @@ def test_masked_model_prefers_held_out_text_to_shuffled_text():
     assert scores[0] > scores[1] + 1
 
 
+@pytest.mark.parametrize("shared_words", [1_000_000, 30])
+def test_every_word_counts_by_its_share_of_its_class(docs, rows, monkeypatch, shared_words):
+    monkeypatch.setattr(language_model, "SHARED_WORDS", shared_words)
+    # A network that finds all classes equally likely leaves only the words' own part to differ.
+    flat = {k: np.zeros_like(v) for k, v in language_model.new_network().items()}
+    monkeypatch.setattr(language_model, "fit_network", lambda texts, vocabulary: flat)
+    texts = [(doc_id, (text or "").encode().lower().split()) for doc_id, text, *_ in rows]
+    counts = Counter(w for _, words in texts for w in words)
+    frequent = sorted(counts, key=lambda w: (-counts[w], w))[:language_model.FREQUENT_WORDS]
+    classes = language_model.Vocabulary(frequent)
+    totals = Counter()
+    for word, n in counts.items():
+        totals[classes[word]] += n
+    expected = [(doc_id, len(words), sum(np.log(counts[w] / totals[classes[w]] / language_model.TOKENS) for w in words))
+                for doc_id, words in texts]
+    found = language_model.pseudo_likelihood(docs).select("doc_id", "n_tokens", "log_likelihood").collect()
+    assert Counter((i, n, round(p, 2)) for i, n, p in found) == Counter((i, n, round(p, 2)) for i, n, p in expected)
+
+
 def test_email_search_equals_the_whole_pattern():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     for text in ("a@b.c-d@e.f x@y @z.z", "a@b.c@d.e", "a@b.@c.d", "..@a.b.", "x" * 50_000, "é a.b@c.d.é"):
