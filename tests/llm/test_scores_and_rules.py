@@ -53,6 +53,22 @@ def test_ngram_probabilities_sum_to_one(spark):
         assert total + np.exp(unknown) == pytest.approx(1, abs=0.2)
 
 
+def test_model_size_changes_no_perplexity(docs, rows, monkeypatch):
+    trusted = docs.where("doc_id < 10")
+
+    def found() -> list:
+        scored = language_quality.perplexities(docs, trusted).select("doc_id", "lang", "n_words", "perplexity").collect()
+        return sorted(map(tuple, scored), key=str)
+
+    whole = found()
+    monkeypatch.setattr(language_quality, "SHARD_ENTRIES", 700)
+    cut = found()
+    assert len(whole) == len(cut) == len(rows)
+    for one, other in zip(whole, cut, strict=True):
+        assert one[:3] == other[:3]
+        assert (one[3] or 0) == pytest.approx(other[3] or 0, rel=1e-4)
+
+
 def test_masked_model_prefers_held_out_text_to_shuffled_text():
     texts = [("the cat sat on the mat and the dog lay by the door " * 20).encode()] * 40
     words = Counter(b" ".join(texts).split())
