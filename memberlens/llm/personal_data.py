@@ -3,9 +3,10 @@
 Four patterns find e-mail addresses, IP addresses, payment cards and phone numbers. A
 character-level bidirectional LSTM with CRF transitions, trained here in numpy on generated
 labelled sentences, adds what patterns miss, such as addresses with the at sign written out, phone
-numbers without a plus sign and secrets. It reads every stretch of a text around a digit or an
-at sign, plain or written out; nothing it is trained to find lacks all of these. Long stretches
-are cut into overlapping windows, whose scores are joined before one decoding of the stretch.
+numbers without a plus sign and secrets. Texts are cut into overlapping windows, whose scores are
+joined before the whole text is decoded. Windows that can't change the result are left out: every
+span must hold a trigger, such as a digit or an at sign, so the tagger reads on from each trigger,
+however far, to the places on both sides that are certain to lie outside of all spans.
 """
 
 from __future__ import annotations
@@ -76,11 +77,14 @@ N_TAGS = 1 + 2 * len(TAGGED)
 ALPHABET = "abcdefghijklmnopqrstuvwxyz@.:-+()[]=\"'_/# \n,"
 HIDDEN, EMBEDDED = 24, 12
 WINDOW, OVERLAP = 160, 40
-TRIGGER = re.compile(r"[0-9@]|[(\[]at[)\]]")
-MARGIN = 24
 #: What a tagged span must hold to count as its kind; cards must pass their checksum too.
-HOLDS = {"email": re.compile(r"@|[(\[]at[)\]]"), "ip": re.compile(r"[0-9]\.[0-9]"), "card": re.compile("[0-9]"),
-         "phone": re.compile("([^0-9]*[0-9]){7}"), "secret": re.compile("[0-9]")}
+HOLDS = {"email": re.compile(r"(?<!\S)\S+\s?(?:@|[(\[]at[)\]])\s?\S+(?:\s?[(\[]dot[)\]]\s?\S+)*", re.IGNORECASE),
+         "ip": re.compile(r"[0-9]\.[0-9]"), "card": re.compile("[0-9]"), "phone": re.compile("([^0-9]*[0-9]){7}"),
+         "secret": re.compile(r"(?<!\S)(?:\S+\s?=\s?\S+|\S*(?:[0-9]|[A-Z]{16})\S*)")}
+#: Kinds whose spans are cut to what they must hold, so that no word beside it counts.
+CUT = {"email", "secret"}
+#: Every span that passes HOLDS has a character in one of these.
+TRIGGER = re.compile(r"[0-9@=]+|[(\[][Aa][Tt][)\]]|[A-Z]{16,}")
 
 
 def encode(text: str) -> np.ndarray:
@@ -119,15 +123,19 @@ def labelled_sentences(n: int, seed: int = 5) -> list[tuple[str, list[tuple[int,
         return rng.choice(["", " ", "-"]).join(whole[i:i + 4] for i in range(0, 16, 4))
 
     def value(kind: str) -> str:
-        a, b, end = word(), word(), str(rng.choice(["com", "org", "net"]))
+        a, b, end = word(), word(), str(rng.choice(["com", "org", "net", "edu"]))
+        # Written-out addresses have names and hosts of one to four parts.
+        name = a + "".join(str(rng.choice([".", ".", "-"])) + word() for _ in range(rng.integers(0, 4)))
+        sign = str(rng.choice(["at", "at", "AT"]))
         options = {
             "email": [f"{a}.{digits(2)}@{b}{digits(1)}.example.{end}", f"{a}@{b}.{end}",
-                      f"{a} [at] {b}.{end}", f"{a} [at] {b} [dot] {end}", f"{a}(at){b}.{end}"],
+                      f"{name} [{sign}] {b}.{end}", f"{name} [{sign}] {b} [dot] {end}", f"{name}({sign}){b}.{end}"],
             "ip": [".".join(map(str, rng.integers(1, 255, 4)))],
             "card": [card()],
             "phone": [f"+{digits(1)} ({digits(3)}) 555-{digits(4)}", f"({digits(3)}) 555-{digits(4)}",
                       f"{digits(3)}-555-{digits(4)}", f"+{digits(2)} {digits(3)} {digits(7)}"],
-            "secret": [f"password={hashlib.md5(digits(9).encode()).hexdigest()[:18]}",
+            "secret": [f"password={a}{b}{word()}" if rng.random() < 0.3 else
+                       f"password={hashlib.md5(digits(9).encode()).hexdigest()[:18]}",
                        f'token = "{hashlib.sha1(digits(9).encode()).hexdigest()}"',
                        "AKIA" + "".join(rng.choice(list("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"), 16))],
         }[kind]
@@ -290,48 +298,72 @@ def decode(e: np.ndarray, move: np.ndarray) -> np.ndarray:
     return path
 
 
-def stretches(text: str) -> list[tuple[int, int]]:
-    """Parts of the text around triggers, joined where they meet."""
-    out: list[tuple[int, int]] = []
-    for m in TRIGGER.finditer(text):
-        start, end = max(0, m.start() - MARGIN), min(len(text), m.end() + MARGIN)
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], end)
-        else:
-            out.append((start, end))
-    return out
+def _certain(move: np.ndarray) -> float:
+    """If tag 0 leads all others by more than this at a place, the best path has it there."""
+    gain = np.maximum(0, (move - move[:, :1]).max(axis=0)) + np.maximum(0, (move - move[:1]).max(axis=1))
+    return float(gain[1:].max())
 
 
-def tagged_spans(model: dict, texts: list[str]) -> list[list[tuple[int, int, str]]]:
-    """Spans the tagger finds in each text. All windows of all texts are scored in batches."""
-    parts = [(row, a, b) for row, text in enumerate(texts) for a, b in stretches(text)]
-    windows = []
-    for k, (row, a, b) in enumerate(parts):
-        windows += [(k, at, min(at + WINDOW, b)) for at in range(a, max(a + 1, b - OVERLAP), WINDOW - OVERLAP)]
-    windows.sort(key=lambda w: w[2] - w[1])
-    # Where windows overlap, each counts more the farther the place is from its ends.
-    joined = [np.zeros((b - a, N_TAGS + 1), np.float32) for _, a, b in parts]
-    for at in range(0, len(windows), 256):
-        chunk = windows[at:at + 256]
-        codes = np.full((max(b - a for _, a, b in chunk), len(chunk)), ALPHABET.index(" "), np.int64)
-        for column, (k, a, b) in enumerate(chunk):
-            codes[:b - a, column] = encode(texts[parts[k][0]][a:b])
-        e = scores(model, codes)
-        for column, (k, a, b) in enumerate(chunk):
+def _add_scores(model: dict, codes: np.ndarray, windows: np.ndarray, total: np.ndarray) -> None:
+    """Add the weighted scores of ``windows`` to ``total``, whose last column sums the weights."""
+    windows = windows[np.argsort(windows[:, 1] - windows[:, 0], kind="stable")]
+    for at in range(0, len(windows), 1024):
+        chunk = windows[at:at + 1024]
+        part = np.full(((chunk[:, 1] - chunk[:, 0]).max(), len(chunk)), ALPHABET.index(" "), np.int64)
+        for column, (a, b) in enumerate(chunk):
+            part[:b - a, column] = codes[a:b]
+        e = scores(model, part)
+        for column, (a, b) in enumerate(chunk):
+            # Where windows overlap, each counts more the farther the place is from its ends.
             weight = np.minimum(np.arange(1, b - a + 1), np.arange(b - a, 0, -1)).astype(np.float32)[:, None]
-            place = joined[k][a - parts[k][1]:b - parts[k][1]]
-            place[:, :-1] += weight * e[:b - a, column]
-            place[:, -1:] += weight
+            total[a:b, :-1] += weight * e[:b - a, column]
+            total[a:b, -1:] += weight
+
+
+def tagged_spans(model: dict, texts: list[str]) -> list[list[tuple[int, int, str]]]:
+    """Spans the tagger finds in each text, as if all windows of the text had been scored."""
+    # All texts in one row, with one place before, between and after them that has no scores.
+    whole = "\0".join(["", *texts, ""])
+    begins = np.cumsum([1, *(len(text) + 1 for text in texts)])
+    windows = np.array([(at, min(at + WINDOW, end - 1)) for begin, end in zip(begins[:-1], begins[1:], strict=True)
+                        if end - begin > 1 for at in range(begin, max(begin + 1, end - 1 - OVERLAP), WINDOW - OVERLAP)],
+                       np.int64).reshape(-1, 2)
+    codes, total = encode(whole), np.zeros((len(whole), N_TAGS + 1), np.float32)
+    triggers = np.array([k for m in TRIGGER.finditer(whole) for k in range(*m.span())], np.int64)
+    certain, todo, reached = _certain(model["move"]), np.ones(len(windows), bool), triggers
+    stretches = np.zeros((0, 2), np.int64)
+    while len(reached):
+        marks = np.zeros(len(whole) + 1, np.int64)
+        marks[reached + 1] = 1
+        marks = marks.cumsum()
+        now = todo & (marks[windows[:, 1]] > marks[windows[:, 0]])
+        _add_scores(model, codes, windows[now], total)
+        todo &= ~now
+        # Places that a window is still missing for end a stretch for now.
+        missing = np.zeros(len(whole) + 1, np.int64)
+        np.add.at(missing, windows[todo, 0], 1)
+        np.subtract.at(missing, windows[todo, 1], 1)
+        missing = missing.cumsum()[:-1] > 0
+        lead = total[:, 0] - total[:, 1:-1].max(axis=1)
+        ends = missing | (lead > certain * total[:, -1]) | (total[:, -1] == 0)
+        inside, places = triggers[~ends[triggers]], np.flatnonzero(ends)
+        right = np.searchsorted(places, inside)
+        stretches = np.unique(np.stack([places[right - 1], places[right]], axis=1), axis=0)
+        reached = np.unique(stretches[missing[stretches]])
     out: list[list[tuple[int, int, str]]] = [[] for _ in texts]
-    for (row, a, _), total in zip(parts, joined, strict=True):
-        path = decode(total[:, :-1] / total[:, -1:], model["move"])
+    for a, b in stretches.tolist():
+        a, b = a + (total[a, -1] == 0), b + (total[b, -1] > 0)
+        row = int(np.searchsorted(begins, a, "right")) - 1
+        path = decode(total[a:b, :-1] / total[a:b, -1:], model["move"])
         edges = np.flatnonzero(np.r_[True, ((path[1:] + 1) // 2 != (path[:-1] + 1) // 2) | (path[1:] % 2 == 1), True])
         for start, end in zip(edges[:-1], edges[1:], strict=True):
             kind = TAGGED[(path[start] - 1) // 2]
-            found = texts[row][a + start:a + end]
-            if (path[start] and end - start >= 6 and HOLDS[kind].search(found)
+            found = whole[a + start:a + end]
+            if (path[start] and end - start >= 6 and (held := HOLDS[kind].search(found))
                     and (kind != "card" or luhn(re.sub("[^0-9]", "", found)))):
-                out[row].append((a + int(start), a + int(end), kind))
+                first, last = held.span() if kind in CUT else (0, len(found))
+                at = int(a + start - begins[row])
+                out[row].append((at + first, at + last, kind))
     return out
 
 
@@ -363,8 +395,8 @@ def find_personal_data(docs: DataFrame, model: dict | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 300):
+                part = batch.slice(at, 300)
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 base = [pattern_spans(t) for t in texts]
                 both = map(merge_spans, base, tagged_spans(shared.value, texts))

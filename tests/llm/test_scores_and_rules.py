@@ -107,10 +107,32 @@ def test_email_search_equals_the_whole_pattern():
         assert [m.span() for m in pattern.finditer(text)] == list(personal_data._emails(text))
 
 
-def test_tagger_finds_held_out_spans():
-    model = personal_data.train_tagger()
+@pytest.fixture(scope="module")
+def tagger():
+    return personal_data.train_tagger()
+
+
+def test_tagger_reads_long_addresses_and_secrets_without_digits(tagger):
+    # Addresses and password are made up for this test.
+    for item in ("maximilian.von.hohenberg-stein [at] uni.edu", "anna.meyer [AT] uni.edu"):
+        text = f"{prose(4, 60)} {item} {prose(5, 60)}"
+        assert [text[a:b] for a, b, _ in personal_data.tagged_spans(tagger, ["", text])[1]] == [item]
+    text = f"{prose(4, 60)} password=hunterhunterhunter {prose(5, 60)}"
+    assert [(a, kind) for a, _, kind in personal_data.tagged_spans(tagger, [text])[0]] == [(text.index("password"), "secret")]
+
+
+def test_windows_left_out_change_no_span(tagger, monkeypatch):
+    sentences = [text for text, _ in personal_data.labelled_sentences(60, seed=7)]
+    texts = [prose(k, 150) + " " + " ".join(sentences[k:k + 3]) + prose(k + 1, 90 * (k % 3)) for k in range(0, 60, 3)]
+    found = personal_data.tagged_spans(tagger, ["", *texts])
+    monkeypatch.setattr(personal_data, "_certain", lambda move: np.inf)
+    assert found == personal_data.tagged_spans(tagger, ["", *texts])
+    assert sum(map(len, found)) > 50
+
+
+def test_tagger_finds_held_out_spans(tagger):
     held_out = personal_data.labelled_sentences(200, seed=99)
-    found = personal_data.tagged_spans(model, [text for text, _ in held_out])
+    found = personal_data.tagged_spans(tagger, [text for text, _ in held_out])
     right = sum(len(set(f) & set(spans)) for f, (_, spans) in zip(found, held_out, strict=True))
     assert right > 0.85 * sum(len(spans) for _, spans in held_out)
     assert right > 0.85 * sum(map(len, found))
