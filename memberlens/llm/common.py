@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,3 +38,16 @@ def text_bytes(column: str = "text") -> Column:
 def prepare_workers(spark: SparkSession) -> None:
     """Make this package importable on the executors (for jobs that run Python there)."""
     ship_package(spark)
+
+
+def slices_by_size(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of about ``size`` bytes of ``column``, one row at least."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(lengths, dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            reach = size + (ends[start - 1] if start else 0)
+            end = max(start + 1, int(np.searchsorted(ends, reach, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
