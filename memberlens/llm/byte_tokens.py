@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +31,11 @@ WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0x80, 0x100)]) & ~np.isin(
     np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 #: Words, alone or with what is written onto them, that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 2_000_000
 #: Bytes of text encoded at once, bytes of new words in one query, and bytes of ids decoded at once.
-TEXT_BYTES = 16 << 20
-QUERY_BYTES = 1 << 20
-ID_BYTES = 8 << 20
+TEXT_BYTES = 8 << 20
+QUERY_BYTES = 1 << 18
+ID_BYTES = 2 << 20
 #: Longer words contract equal pairs in one step where that can't change the result.
 LONG_WORD = 64
 
@@ -52,40 +53,45 @@ UPDATE merges SET alone = merged IN (SELECT first FROM merges WHERE merged < fir
                                      UNION ALL SELECT second FROM merges WHERE merged < second);
 """
 
-LEFTMOST = "SELECT step, word, pos, token, merged, pos = leftmost AS hit FROM state JOIN best USING (word)"
+#: The leftmost pair of lowest rank in each word.
+LEFTMOST = """
+SELECT step, word, pos, token, merged, pos = leftmost AS hit
+FROM state JOIN (SELECT word, arg_min(pos, merged::BIGINT << 32 | pos) AS leftmost
+                 FROM state WHERE merged IS NOT NULL GROUP BY word) USING (word)
+"""
 
-#: In a run of equal pairs, every other one.
+#: As before, and also every other pair in a run of such pairs, unless one goes alone.
 ALL_EQUAL = """
-SELECT step, word, pos, token, merged,
-       coalesce(merged = lowest AND CASE WHEN alone THEN pos = leftmost ELSE (pos - run) % size = 0 END, false) AS hit
+SELECT step, word, pos, token, merged, coalesce(
+         merged = lowest AND CASE WHEN alone THEN pos = leftmost ELSE (pos - run) % size = 0 END, false) AS hit
 FROM (SELECT *, coalesce(max(CASE WHEN merged IS DISTINCT FROM lowest THEN stop END)
                          OVER (PARTITION BY word ORDER BY pos), 0) AS run
-      FROM state JOIN best USING (word))
+      FROM (SELECT *, coalesce(lead(pos) OVER (PARTITION BY word ORDER BY pos), pos) AS stop
+            FROM state LEFT JOIN (SELECT DISTINCT merged, size, alone FROM merges) USING (merged))
+      JOIN (SELECT word, min(merged) AS lowest, arg_min(pos, merged::BIGINT << 32 | pos) AS leftmost
+            FROM state WHERE merged IS NOT NULL GROUP BY word) USING (word))
 """
 
 CONTRACT = """
 WITH RECURSIVE state AS (
-  SELECT 0 AS step, word, pos, pos + 1 AS stop, token, merged, alone, size
+  SELECT 0 AS step, word, pos, token, merged
   FROM (SELECT *, lead(token) OVER (PARTITION BY word ORDER BY pos) AS after FROM letters)
   LEFT JOIN merges ON first = token AND second = after
   UNION ALL
-  (WITH best AS (SELECT word, min(merged) AS lowest, arg_min(pos, merged::BIGINT << 32 | pos) AS leftmost
-                 FROM state GROUP BY word HAVING lowest IS NOT NULL),
-        contracted AS (SELECT step, word, pos, hit, CASE WHEN hit THEN merged ELSE token END AS token FROM ({hits}))
-   SELECT step + 1, word, pos, stop, token, m.merged, m.alone, m.size
-   FROM (SELECT step, word, pos, token, lag(hit, 1, false) OVER line AS gone,
-                CASE WHEN hit THEN lead(token, 2) OVER line ELSE lead(token) OVER line END AS after,
-                CASE WHEN hit THEN lead(pos, 2) OVER line ELSE lead(pos) OVER line END AS stop
-         FROM contracted WINDOW line AS (PARTITION BY word ORDER BY pos))
-   LEFT JOIN merges m ON first = token AND second = after
-   WHERE NOT gone))
+  SELECT step + 1, word, pos, token, m.merged
+  FROM (SELECT step, word, pos, token, lag(hit, 1, false) OVER line AS gone,
+               CASE WHEN hit THEN lead(token, 2) OVER line ELSE lead(token) OVER line END AS after
+        FROM (SELECT step, word, pos, hit, CASE WHEN hit THEN merged ELSE token END AS token FROM ({hits}))
+        WINDOW line AS (PARTITION BY word ORDER BY pos))
+  LEFT JOIN merges m ON first = token AND second = after
+  WHERE NOT gone)
 SELECT word, list(token ORDER BY pos) AS ids
 FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step)
 GROUP BY word ORDER BY word
 """
 
 DECODE = """
-SELECT doc, string_agg(piece, '' ORDER BY pos) AS content
+SELECT doc, array_to_string(list(piece ORDER BY pos), '') AS content
 FROM ids JOIN pieces USING (id) GROUP BY doc
 """
 
@@ -96,16 +102,19 @@ class ByteTokens:
     def __init__(self, ranks: str):
         rows = [line.split() for line in ranks.splitlines() if line.strip()]
         tokens, ids = [base64.b64decode(token) for token, _ in rows], [int(rank) for _, rank in rows]
-        self.vocabulary = dict(zip(tokens, ids, strict=True))
-        self.letters = np.array([self.vocabulary[bytes([b])] for b in range(256)], np.int32)
+        letter = dict(zip(tokens, ids, strict=True))
+        self.letters = np.array([letter[bytes([b])] for b in range(256)], np.int32)
         self.db = duckdb.connect()
         self.db.execute("SET threads = 1")
-        ids = pa.array(ids, pa.int32())
-        self._load("tokens", {"id": ids, "bytes": pa.array(tokens, pa.binary())})
+        column = pa.array(ids, pa.int32())
+        self._load("tokens", {"id": column, "bytes": pa.array(tokens, pa.binary())})
         # One character per byte, as texts but not bytes can be put together in order.
-        self._load("pieces", {"id": ids, "piece": pa.array([token.decode("latin-1") for token in tokens])})
+        self._load("pieces", {"id": column, "piece": pa.array([token.decode("latin-1") for token in tokens])})
         self.db.execute(VOCABULARY)
-        self.known: dict[bytes, bytes] = {}
+        #: Known words and their ids. A word that is a token of its own needs no merge.
+        self.vocabulary = (pa.array(tokens, pa.binary()),
+                           pa.array([i.to_bytes(4, "little") for i in ids], pa.binary()))
+        self.known, self.ids = self.vocabulary
 
     def _load(self, name: str, columns: dict) -> None:
         self.db.register("given", pa.table(columns))
@@ -130,54 +139,67 @@ class ByteTokens:
         ends = 4 * np.cumsum(lists.value_lengths().to_numpy())
         return (packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True))
 
-    def _learn(self, chunks: list[bytes]) -> None:
-        """Work out the ids of words, and of what is written onto them, that aren't known yet."""
+    def _learn(self, chunks: pa.BinaryArray) -> pa.Array:
+        """Work out the ids of new words, and of what is written onto them; places of the latter."""
         parts = {chunk: [word.encode() for word in WORD.findall(chunk.decode("utf-8", "replace"))]
-                 for chunk in chunks}
+                 for chunk in chunks.to_pylist()}
+        words = pa.array({word for found in parts.values() for word in found}, pa.binary())
+        places = pc.index_in(words, self.known)
+        met = dict(zip(words.filter(places.is_valid()).to_pylist(),
+                       self.ids.take(places.drop_null()).to_pylist(), strict=True))
+        new: dict[bytes, bytes] = {}
         todo: dict[str, list[bytes]] = {LEFTMOST: [], ALL_EQUAL: []}
-        for word in {word for words in parts.values() for word in words} - self.known.keys():
-            if word in self.vocabulary:
-                self.known[word] = self.vocabulary[word].to_bytes(4, "little")
-            else:
-                todo[LEFTMOST if len(word) <= LONG_WORD else ALL_EQUAL].append(word)
-        for hits, words in todo.items():
+        for word in words.filter(places.is_null()).to_pylist():
+            todo[LEFTMOST if len(word) <= LONG_WORD else ALL_EQUAL].append(word)
+        for hits, left in todo.items():
             start, size = 0, 0
-            for k, word in enumerate(words, 1):
+            for k, word in enumerate(left, 1):
                 size += len(word)
-                if size >= QUERY_BYTES or k == len(words):
-                    self.known.update(zip(words[start:k], self._contract(words[start:k], hits), strict=True))
+                if size >= QUERY_BYTES or k == len(left):
+                    new.update(zip(left[start:k], self._contract(left[start:k], hits), strict=True))
                     start, size = k, 0
-        for chunk, words in parts.items():
-            self.known[chunk] = b"".join([self.known[word] for word in words])
+        met |= new
+        # Words that only occur with something written onto them are remembered first.
+        new = {word: ids for word, ids in new.items() if word not in parts}
+        places = pa.array(np.arange(len(parts)) + len(self.known) + len(new), pa.int32())
+        self.known = pa.concat_arrays([self.known, pa.array([*new, *parts], pa.binary())])
+        self.ids = pa.concat_arrays([self.ids, pa.array(
+            [*new.values(), *(b"".join([met[word] for word in found]) for found in parts.values())], pa.binary())])
+        return places
 
     def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         """Token ids of each text as little-endian 32-bit integers."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known, self.ids = self.vocabulary
         begins, data = _content(texts)
         spaces = np.flatnonzero((data[:-1] == 0x20) & VISIBLE[data[1:]])
-        ends_text = np.zeros(len(data) + 1, bool)
-        ends_text[begins] = True
-        cuts = np.sort(np.concatenate([begins, spaces[~ends_text[spaces + 1]]])).astype(np.int32)
+        starts_text = np.zeros(len(data) + 1, bool)
+        starts_text[begins] = True
+        cuts = np.sort(np.concatenate([begins, spaces[~starts_text[spaces + 1]]])).astype(np.int32)
         chunks = pa.BinaryArray.from_buffers(
             pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]).dictionary_encode()
-        distinct = chunks.dictionary.to_pylist()
-        self._learn([chunk for chunk in distinct if chunk not in self.known])
-        ids = pa.array([self.known[chunk] for chunk in distinct], pa.binary()).take(chunks.indices)
-        places, packed = _content(ids)
+        places = pc.index_in(chunks.dictionary, self.known)
+        if places.null_count:
+            places = pc.replace_with_mask(places, places.is_null(),
+                                          self._learn(chunks.dictionary.filter(places.is_null())))
+        ends, packed = _content(self.ids.take(places.take(chunks.indices)))
         return pa.BinaryArray.from_buffers(pa.binary(), len(texts), [
-            None, pa.py_buffer(places[np.searchsorted(cuts, begins)].astype(np.int32)), pa.py_buffer(packed)])
+            None, pa.py_buffer(ends[np.searchsorted(cuts, begins)].astype(np.int32)), pa.py_buffer(packed)])
 
     def decode(self, tokens: pa.BinaryArray) -> pa.BinaryArray:
         """The bytes that ids stand for; ids outside the vocabulary stand for none."""
         begins, data = _content(tokens)
-        ids = data.view("<u4")
-        found = self._ask(DECODE, "ids", {
-            "doc": np.repeat(np.arange(len(tokens), dtype=np.int32), np.diff(begins) // 4),
-            "pos": np.arange(len(ids), dtype=np.int32), "id": ids.astype(np.int64)})
-        out = [b""] * len(tokens)
-        for doc, content in zip(found["doc"].to_pylist(), found["content"], strict=True):
-            out[doc] = content.as_py().encode("latin-1")
+        size, out = ID_BYTES, [b""] * len(tokens)
+        start = 0
+        while start < len(tokens):
+            end = max(start + 1, int(np.searchsorted(begins, begins[start] + size, side="right")) - 1)
+            ids = data[begins[start]:begins[end]].view("<u4")
+            found = self._ask(DECODE, "ids", {
+                "doc": np.repeat(np.arange(start, end, dtype=np.int32), np.diff(begins[start:end + 1]) // 4),
+                "pos": np.arange(len(ids), dtype=np.int32), "id": ids.astype(np.int64)})
+            for doc, content in zip(found["doc"].to_pylist(), found["content"], strict=True):
+                out[doc] = content.as_py().encode("latin-1")
+            start = end
         return pa.array(out, pa.binary())
 
 
@@ -200,44 +222,45 @@ def _ranks(path: str) -> str:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
+def encode_texts(docs: DataFrame, rank_file: str, with_content: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` of every row: the tokens as little-endian 32-bit integers.
 
-    ``rank_file`` is a path that the driver can read. NULL and empty texts have no tokens;
-    repeated rows are each encoded. The time for one word without any space grows with the square
-    of its length, unless it mostly repeats.
+    ``rank_file`` is a path that the driver can read. ``with_content`` adds the bytes that the ids
+    decode to. NULL and empty texts have no tokens; repeated rows are each encoded. The time for one
+    word without any space grows with the square of its length, unless it mostly repeats a letter.
     """
-    prepare_workers(docs.sparkSession)
-    ranks = _ranks(rank_file)
+    return _run(docs.select("doc_id", text_bytes().alias("text")), rank_file, "text", TEXT_BYTES,
+                ["ids", "content"] if with_content else ["ids"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _tokens(ranks)
-        for batch in slices_by_size(batches, "text", TEXT_BYTES):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), tokens.encode(batch.column("text"))],
-                                             ["doc_id", "ids"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", text_bytes().alias("text")).mapInArrow(run, f"doc_id {id_type}, ids binary")
+def decode_tokens(encoded: DataFrame, rank_file: str) -> DataFrame:
+    """``doc_id`` and ``content``, the bytes that the ``ids`` of a row stand for; NULL ids count as none."""
+    return _run(encoded.select("doc_id", F.coalesce("ids", F.lit(b"")).alias("ids")), rank_file, "ids", ID_BYTES,
+                ["content"])
 
 
-def decode_tokens(encoded: DataFrame, rank_file: str) -> DataFrame:
-    """``doc_id``, ``ids`` and ``content``, the bytes that the ids stand for; NULL ids count as none."""
-    prepare_workers(encoded.sparkSession)
-    ranks = _ranks(rank_file)
+def _run(rows: DataFrame, rank_file: str, given: str, size: int, wanted: list[str]) -> DataFrame:
+    prepare_workers(rows.sparkSession)
+    with open(rank_file, encoding="ascii") as file:
+        ranks = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens(ranks)
-        for batch in slices_by_size(batches, "ids", ID_BYTES):
-            yield pa.RecordBatch.from_arrays([*batch.columns, tokens.decode(batch.column("ids").fill_null(b""))],
-                                             [*batch.schema.names, "content"])
+        for batch in slices_by_size(batches, given, size):
+            columns = {"doc_id": batch.column("doc_id"), given: batch.column(given)}
+            if given == "text":
+                columns["ids"] = tokens.encode(columns.pop("text"))
+            if "content" in wanted:
+                columns["content"] = tokens.decode(columns["ids"])
+            yield pa.RecordBatch.from_pydict({name: columns[name] for name in ("doc_id", *wanted)})
 
-    id_type = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {id_type}, ids binary, content binary")
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(run, f"doc_id {id_type}, " + ", ".join(f"{name} binary" for name in wanted))
 
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document."""
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-    found = decode_tokens(encode_texts(read_table(spark, root, "documents"), rank_file), rank_file)
+    found = encode_texts(read_table(spark, root, "documents"), rank_file, with_content=True)
     return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("content", 256).alias("decoded_sha256"))

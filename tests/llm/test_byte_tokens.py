@@ -35,13 +35,15 @@ def library(rank_file):
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, rank_file, library):
     docs = spark.createDataFrame([*enumerate(TEXTS), (3, TEXTS[3]), (None, "x")], "doc_id long, text string")
-    found = decode_tokens(encode_texts(docs.withColumn("ids", docs.doc_id).repartition(3), rank_file), rank_file)
-    rows = found.collect()
+    encoded = encode_texts(docs.withColumn("ids", docs.doc_id).repartition(3), rank_file, with_content=True)
+    rows = encoded.collect()
     assert len(rows) == len(TEXTS) + 2
     for row in rows:
         text = "x" if row.doc_id is None else TEXTS[row.doc_id] or ""
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(text), text[:50]
         assert bytes(row.content) == text.encode()
+    assert sorted(bytes(r.content) for r in decode_tokens(encoded, rank_file).collect()) == sorted(
+        bytes(r.content) for r in rows)
 
 
 def test_forgetting_words_changes_nothing(spark, rank_file, library, monkeypatch):
