@@ -1,112 +1,168 @@
-"""Gradient-boosted trees for tables whose labelled rows fit one machine.
+"""Gradient-boosted trees whose training rows stay where Spark keeps them.
 
-A tree level in Spark ML costs several Spark jobs, which for hundreds of deep trees takes far
-longer than the arithmetic. Here the features are binned once and one task grows all trees of a
-model with numpy; several models train side by side as separate tasks. Scoring runs in parallel
-over all rows. The loss is logistic, with the usual penalties on leaf values.
+Spark ML needs several jobs for a tree level, which for hundreds of deep trees takes far longer than
+the arithmetic. Here rows are kept as bin numbers, in partitions of bounded size. For each level, the
+partitions sum up gradients by node and bin, and the driver, which only sees these sums, chooses the
+splits. A table that fits one partition grows its trees inside one task, without a job per level. The
+loss is logistic, with the usual penalties on leaf values.
 """
 
 from __future__ import annotations
 
 import pickle
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from operator import add
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.session import ship_package
 
-#: Labelled rows a model is fitted on at most; beyond that, the first in hash order.
-MAX_TRAINING_ROWS = 200_000
+#: Training rows in one partition at most.
+PARTITION_ROWS = 200_000
+#: Tree nodes whose sums are worked out together.
+NODES_AT_ONCE = 512
+#: Trees after which spread rows store their log-odds anew.
+TREES_STORED = 10
 #: Least sum of second derivatives in a leaf.
 LEAST_WEIGHT = 1.0
 
+#: Columns of a tree, which has a row for each node. A leaf has feature -1; the right child follows the left.
+FEATURE, THRESHOLD, LEFT, VALUE, GAIN, BIN = range(6)
+LEAF = (-1.0, 0.0, 0.0, 0.0, 0.0, 0.0)
+
 
 def _shrunk(gradient: np.ndarray, alpha: float) -> np.ndarray:
     return np.sign(gradient) * np.maximum(np.abs(gradient) - alpha, 0)
 
 
-class _Bins:
-    """Feature values as bin numbers that run on from one feature to the next."""
+def leaves(tree: np.ndarray, x: np.ndarray, limit: int = THRESHOLD) -> np.ndarray:
+    """The node where each row ends. ``limit`` is the column that its features are compared with."""
+    at = np.zeros(len(x), np.int64)
+    rows = np.arange(len(x)) if tree[0, FEATURE] >= 0 else np.zeros(0, np.int64)
+    while len(rows):
+        node = tree[at[rows]]
+        at[rows] = node[:, LEFT] + (x[rows, node[:, FEATURE].astype(np.int64)] > node[:, limit])
+        rows = rows[tree[at[rows], FEATURE] >= 0]
+    return at
+
+
+class Bins:
+    """Borders of the bins of each feature; bin numbers run on from one feature to the next."""
 
-    def __init__(self, x: np.ndarray, max_bins: int):
-        steps = np.linspace(0, 1, max_bins + 1)[1:-1]
-        self.edges = [np.unique(np.quantile(column, steps, method="lower")) for column in x.T]
-        sizes = [len(e) + 1 for e in self.edges]
+    def __init__(self, edges: list[np.ndarray]):
+        self.edges = edges
+        sizes = [len(e) + 1 for e in edges]
         self.start = np.r_[0, np.cumsum(sizes)]
         self.feature = np.repeat(np.arange(len(sizes)), sizes)
-        self.codes = np.stack([np.searchsorted(e, column) + s for e, column, s
-                               in zip(self.edges, x.T, self.start, strict=False)], axis=1)
-
-
-def grow_tree(bins: _Bins, g: np.ndarray, h: np.ndarray, depth: int, alpha: float, lam: float):
-    """One tree as rows (feature, threshold, left child, value), and each training row's value."""
-    total, begin = bins.start[-1], bins.start[bins.feature]
-    last = np.r_[bins.start[1:] - 1]
-    nodes, out = [[-1, 0.0, 0, 0.0]], np.zeros(len(g))
-    rows, at, frontier = np.arange(len(g)), np.zeros(len(g), np.int64), [0]
-    for level in range(depth + 1):
-        k = len(frontier)
-        sum_g, sum_h = np.bincount(at, g[rows], k), np.bincount(at, h[rows], k)
-        value = -_shrunk(sum_g, alpha) / (sum_h + lam)
-        cells = (at[:, None] * total + bins.codes[rows]).ravel()
-        width = bins.codes.shape[1]
-        left = []
-        for part in (g, h):
-            run = np.cumsum(np.bincount(cells, np.repeat(part[rows], width), k * total).reshape(k, total), axis=1)
-            left.append(run - np.concatenate([np.zeros((k, 1)), run], axis=1)[:, begin])
-        (gl, hl), gr, hr = left, sum_g[:, None] - left[0], sum_h[:, None] - left[1]
-        gain = (_shrunk(gl, alpha) ** 2 / (hl + lam) + _shrunk(gr, alpha) ** 2 / (hr + lam)
-                - (_shrunk(sum_g, alpha) ** 2 / (sum_h + lam))[:, None])
-        gain[(hl < LEAST_WEIGHT) | (hr < LEAST_WEIGHT)] = 0
-        gain[:, last] = 0
-        best = gain.argmax(axis=1)
-        split = (gain[np.arange(k), best] > 1e-6) & (level < depth)
-        following, child = [], np.zeros(k, np.int64)
-        for i, node in enumerate(frontier):
-            nodes[node][3] = value[i]
-            if split[i]:
-                feature = bins.feature[best[i]]
-                nodes[node][:3] = [feature, bins.edges[feature][best[i] - bins.start[feature]], len(nodes)]
-                child[i] = len(following)
-                following += [len(nodes), len(nodes) + 1]
-                nodes += [[-1, 0.0, 0, 0.0], [-1, 0.0, 0, 0.0]]
-        done = ~split[at]
-        out[rows[done]] = value[at[done]]
-        rows, at = rows[~done], at[~done]
-        if not len(rows):
+
+    def codes(self, x: np.ndarray) -> np.ndarray:
+        return np.stack([np.searchsorted(e, column) + s for e, column, s
+                         in zip(self.edges, x.T, self.start, strict=False)], axis=1).astype(np.int32)
+
+
+@dataclass
+class TrainingRows:
+    """Bin numbers, labels and log-odds so far of some training rows."""
+
+    codes: np.ndarray
+    label: np.ndarray
+    margin: np.ndarray
+
+    def after(self, trees: list[np.ndarray]) -> TrainingRows:
+        added = sum((tree[leaves(tree, self.codes, BIN), VALUE] for tree in trees), np.zeros(len(self.label)))
+        return replace(self, margin=self.margin + added)
+
+    def sums(self, tree: np.ndarray, nodes: list[int], width: int) -> np.ndarray:
+        """First and second derivatives of the loss by node and bin, for some ``nodes`` of a tree."""
+        place = np.full(len(tree), -1)
+        place[nodes] = np.arange(len(nodes))
+        at = place[leaves(tree, self.codes, BIN)]
+        rows = np.flatnonzero(at >= 0)
+        chance = 1 / (1 + np.exp(-self.margin[rows]))
+        cells = (at[rows, None] * width + self.codes[rows]).ravel()
+        parts = [np.bincount(cells, np.repeat(part, self.codes.shape[1]), len(nodes) * width)
+                 for part in (chance - self.label[rows], chance * (1 - chance))]
+        return np.stack(parts, axis=1).reshape(len(nodes), width, 2)
+
+
+class SpreadRows:
+    """The same for rows in many partitions, by one Spark job for each call of ``sums``."""
+
+    def __init__(self, rows: RDD, trees: tuple = ()):
+        self.rows, self.trees = rows, list(trees)
+
+    def after(self, trees: list[np.ndarray]) -> SpreadRows:
+        found = SpreadRows(self.rows, [*self.trees, *trees])
+        if len(found.trees) < TREES_STORED:
+            return found
+        known = found.trees
+        stored = self.rows.map(lambda rows: rows.after(known)).persist(StorageLevel.MEMORY_AND_DISK)
+        stored.count()
+        self.rows.unpersist()
+        return SpreadRows(stored)
+
+    def sums(self, tree: np.ndarray, nodes: list[int], width: int) -> np.ndarray:
+        known = self.trees
+        found = self.rows.map(lambda rows: rows.after(known).sums(tree, nodes, width))
+        return found.treeReduce(add, depth=1 if found.getNumPartitions() <= 64 else 2)
+
+
+def grow_tree(rows: TrainingRows | SpreadRows, bins: Bins, settings: BoostedTrees) -> np.ndarray:
+    alpha, lam, begin = settings.alpha, settings.lam, bins.start[bins.feature]
+    tree, frontier = np.array([LEAF]), [0]
+    for level in range(settings.max_depth + 1):
+        following: list[int] = []
+        known = tree.copy()
+        for first in range(0, len(frontier), NODES_AT_ONCE):
+            nodes = frontier[first:first + NODES_AT_ONCE]
+            sums = rows.sums(known, nodes, bins.start[-1])
+            # Every row is in one bin of the first feature.
+            sum_g, sum_h = sums[:, :bins.start[1]].sum(axis=1).T
+            tree[nodes, VALUE] = -_shrunk(sum_g, alpha) / (sum_h + lam) * settings.learning_rate
+            if level == settings.max_depth:
+                continue
+            run = np.cumsum(sums, axis=1)
+            left = run - np.concatenate([np.zeros((len(nodes), 1, 2)), run], axis=1)[:, begin]
+            (gl, hl), gr, hr = np.moveaxis(left, 2, 0), sum_g[:, None] - left[..., 0], sum_h[:, None] - left[..., 1]
+            gain = (_shrunk(gl, alpha) ** 2 / (hl + lam) + _shrunk(gr, alpha) ** 2 / (hr + lam)
+                    - (_shrunk(sum_g, alpha) ** 2 / (sum_h + lam))[:, None])
+            gain[(hl < LEAST_WEIGHT) | (hr < LEAST_WEIGHT)] = 0
+            gain[:, bins.start[1:] - 1] = 0
+            best = gain.argmax(axis=1)
+            for node, cut, won in zip(nodes, best.tolist(), gain.max(axis=1).tolist(), strict=True):
+                if won > 1e-6:
+                    feature = bins.feature[cut]
+                    tree[node, [FEATURE, THRESHOLD, LEFT, GAIN, BIN]] = (
+                        feature, bins.edges[feature][cut - bins.start[feature]], len(tree) + len(following), won, cut)
+                    following += [len(tree) + len(following), len(tree) + len(following) + 1]
+        if not following:
             break
-        at = child[at] + (bins.codes[rows, bins.feature[best[at]]] > best[at])
+        tree = np.concatenate([tree, np.tile(LEAF, (len(following), 1))])
         frontier = following
-    return np.array(nodes), out
+    return tree
 
 
-def fit_trees(x: np.ndarray, y: np.ndarray, settings: BoostedTrees) -> tuple[float, list[np.ndarray]]:
-    """Log-odds to start from, and the trees with their values already scaled."""
-    share = np.clip(y.mean() if len(y) else 0.5, 1e-6, 1 - 1e-6)
-    start = float(np.log(share / (1 - share)))
-    margin, trees = np.full(len(y), start), []
-    bins = _Bins(x, settings.max_bins) if len(y) else None
-    for _ in range(settings.n_trees if len(y) else 0):
-        p = 1 / (1 + np.exp(-margin))
-        tree, value = grow_tree(bins, p - y, p * (1 - p), settings.max_depth, settings.alpha, settings.lam)
-        tree[:, 3] *= settings.learning_rate
-        margin += settings.learning_rate * value
-        trees.append(tree)
-    return start, trees
+def grow_trees(rows: TrainingRows | SpreadRows, bins: Bins, settings: BoostedTrees) -> list[np.ndarray]:
+    """The trees of a model, with their values already scaled by the learning rate."""
+    trees = []
+    for _ in range(settings.n_trees):
+        trees.append(grow_tree(rows, bins, settings))
+        rows = rows.after(trees[-1:])
+    return trees
 
 
-def tree_values(tree: np.ndarray, x: np.ndarray) -> np.ndarray:
-    at = np.zeros(len(x), np.int64)
-    rows = np.arange(len(x)) if tree[0, 0] >= 0 else np.zeros(0, np.int64)
-    while len(rows):
-        node = tree[at[rows]]
-        at[rows] = node[:, 2] + (x[rows, node[:, 0].astype(np.int64)] > node[:, 1])
-        rows = rows[tree[at[rows], 0] >= 0]
-    return tree[at, 3]
+def bin_edges(rows: DataFrame, max_bins: int) -> list[np.ndarray]:
+    """Upper ends of each feature's bins, at its quantiles over all rows of ``values``."""
+    width = len(rows.first()["values"])
+    steps = [i / max_bins for i in range(1, max_bins)]
+    found = rows.select(*[F.percentile_approx(F.col("values")[i], steps).alias(f"f{i}") for i in range(width)]).first()
+    return [np.unique(ends) for ends in found]
 
 
 def _matrix(features: pa.Array) -> np.ndarray:
@@ -125,20 +181,30 @@ class BoostedTrees:
     max_bins: int = 64
 
     def fit(self, train: DataFrame) -> BoostedModel:
-        spark = train.sparkSession
-        ship_package(spark)
-        order = F.xxhash64("values", "label")
-        rows = (train.select(vector_to_array("features").alias("values"), F.col("label").cast("double").alias("label"))
-                .orderBy(order).limit(MAX_TRAINING_ROWS).toArrow().combine_chunks())
-        x = _matrix(rows["values"].combine_chunks()) if len(rows) else np.zeros((0, 1))
-        data = spark.sparkContext.broadcast((x, rows["label"].to_numpy()))
-
-        def run(batches):
-            for _ in batches:
-                yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(fit_trees(*data.value, self))])})
-
-        found = spark.range(0, 1, 1, 1).mapInArrow(run, "model binary").first()["model"]
-        return BoostedModel(*pickle.loads(bytes(found)))
+        ship_package(train.sparkSession)
+        rows = train.select(vector_to_array("features").alias("values"), F.col("label").cast("double").alias("label"))
+        count, ones = rows.agg(F.count(F.lit(1)), F.sum("label")).first()
+        if not count:
+            return BoostedModel(0.0, [])
+        share = float(np.clip(ones / count, 1e-6, 1 - 1e-6))
+        start, bins = float(np.log(share / (1 - share))), Bins(bin_edges(rows, self.max_bins))
+        partitions = -(-count // PARTITION_ROWS)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = [(bins.codes(_matrix(batch.column("values"))), batch.column("label").to_numpy())
+                   for batch in batches if batch.num_rows]
+            if not own:
+                return
+            codes, label = map(np.concatenate, zip(*own, strict=True))
+            found = TrainingRows(codes, label, np.full(len(label), start))
+            yield pa.RecordBatch.from_pydict({"found": pa.array([pickle.dumps(
+                found if partitions > 1 else grow_trees(found, bins, self))])})
+
+        found = (rows.repartition(partitions).mapInArrow(run, "found binary").rdd
+                 .map(lambda row: pickle.loads(row.found)))
+        if partitions == 1:
+            return BoostedModel(start, found.first())
+        return BoostedModel(start, grow_trees(SpreadRows(found.persist(StorageLevel.MEMORY_AND_DISK)), bins, self))
 
 
 @dataclass
@@ -158,13 +224,21 @@ class BoostedModel:
             total, done, out = np.full(len(x), start), 0, []
             for count in counts:
                 for tree in trees[done:count]:
-                    total = total + tree_values(tree, x)
+                    total = total + tree[leaves(tree, x), VALUE]
                 done = count
                 out.append(total)
             return pa.array(list(np.stack(out, axis=1)), pa.list_(pa.float64()))
 
         return df.withColumn("margins", run(vector_to_array("features")))
 
+    def importances(self, width: int) -> np.ndarray:
+        """Each feature's share of the gain of all splits; zeros if no tree splits."""
+        gains = np.zeros(width)
+        for tree in self.trees:
+            splits = tree[tree[:, FEATURE] >= 0]
+            np.add.at(gains, splits[:, FEATURE].astype(np.int64), splits[:, GAIN])
+        return gains / (gains.sum() or 1)
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``probability`` (a vector of both classes) and ``prediction``."""
         chance = 1 / (1 + F.exp(-F.col("margins")[0]))

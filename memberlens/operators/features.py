@@ -23,12 +23,15 @@ NUMERIC = ["Tenure", "CityTier", "WarehouseToHome", "HourSpendOnApp", "Satisfact
            "OrderAmountHikeFromlastYear", "CouponUsed", "OrderCount", "DaySinceLastOrder", "CashbackAmount"]
 
 
-def split_column(id_col: str = "CustomerID", seed: int = SPLIT_SEED, test_percent: int = TEST_PERCENT):
-    """'test' when the first 8 hex digits of md5('<seed>:<id>') modulo 100 fall below the
-    test percentage, else 'train'."""
+def id_number(id_col: str = "CustomerID", seed: int = SPLIT_SEED):
+    """The first 8 hex digits of md5('<seed>:<id>') as a number."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
-    bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % 100
-    return F.when(bucket < test_percent, F.lit("test")).otherwise(F.lit("train"))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
+
+
+def split_column(id_col: str = "CustomerID", seed: int = SPLIT_SEED, test_percent: int = TEST_PERCENT):
+    """'test' when the id's number modulo 100 falls below the test percentage, else 'train'."""
+    return F.when(id_number(id_col, seed) % 100 < test_percent, F.lit("test")).otherwise(F.lit("train"))
 
 
 def with_split(df: DataFrame, id_col: str = "CustomerID") -> DataFrame:

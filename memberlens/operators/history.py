@@ -84,6 +84,22 @@ def new_members(rows: DataFrame) -> DataFrame:
     return _out(pairs.filter(F.col("_rows") == 1))
 
 
+def log_differences(history: DataFrame, log: DataFrame) -> DataFrame:
+    """Members whose last logged segment is not the one that the history gives them.
+
+    Both states come from one aggregation over the two tables, so repeated rows change nothing. A
+    NULL category never counts as a difference, as changes to or from it are not logged."""
+    rows = (history.withColumn("logged", F.lit(False)).unionByName(log.withColumn("logged", F.lit(True)))
+            .filter(F.col("member_id").isNotNull()))
+    states = rows.groupBy("member_id").agg(
+        F.max(F.when(~F.col("logged"), _row_struct())).alias("now"),
+        F.max(F.when(F.col("logged"), _row_struct())).alias("then"))
+    issue = (F.when(F.col("then").isNull(), "not_logged").when(F.col("now").isNull(), "not_in_snapshot")
+             .when(F.col("now.category") != F.col("then.category"), "category_differs"))
+    return states.select("member_id", issue.alias("issue"), F.col("now.category").alias("current_category"),
+                         F.col("then.category").alias("logged_category")).filter(F.col("issue").isNotNull())
+
+
 def state_at(rows: DataFrame, day: str) -> DataFrame:
     """Each non-NULL member's best-ranked row dated on or before ``day``."""
     kept = rows.filter(F.col("member_id").isNotNull() & (F.col("created_on") <= F.lit(iso(day))))

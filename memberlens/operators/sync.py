@@ -14,7 +14,6 @@
 from __future__ import annotations
 
 import json
-import os
 import time
 import urllib.request
 from dataclasses import dataclass, field
@@ -119,19 +118,19 @@ class HttpTransport:
 
 
 @dataclass
-class FolderTransport:
-    """Stores each body as ``<folder>/<batch_id>.json`` on a shared mount (an outbox for
-    systems that pick files up, and a sink for dry runs). Rewriting a batch replaces its file."""
+class Outbox:
+    """A folder for systems that pick their messages up, and for dry runs.
+
+    Spark writes it as JSON Lines with ``batch_id``, ``size`` and ``body``, so it can be on any file
+    system that the cluster writes to. Storing a day again replaces it."""
 
     folder: str
 
-    def send(self, batch_id: str, body: str) -> int:
-        os.makedirs(self.folder, exist_ok=True)
-        tmp = os.path.join(self.folder, f".{batch_id}.json.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(body)
-        os.replace(tmp, os.path.join(self.folder, f"{batch_id}.json"))
-        return 200
+    def store(self, batches_df: DataFrame) -> DataFrame:
+        spark = batches_df.sparkSession
+        batches_df.select("batch_id", "size", "body").write.mode("overwrite").json(self.folder)
+        return (spark.read.schema("batch_id string, size int, body string").json(self.folder)
+                .select("batch_id", "size", F.lit(200).alias("status"), F.lit(1).alias("attempts")))
 
 
 DELIVERY_SCHEMA = "batch_id string, size int, status int, attempts int"
@@ -163,8 +162,11 @@ def deliver(batches_df: DataFrame, transport, retries: int = 3, backoff: float =
 
 
 def deliver_to(batches_df: DataFrame, transport, outcome_path: str, **kwargs) -> DataFrame:
-    """Send all batches once and record the outcome table at ``outcome_path``."""
-    deliver(batches_df, transport, **kwargs).write.mode("overwrite").parquet(outcome_path)
+    """Send all batches once, or store them in an :class:`Outbox`, and record the outcome table at
+    ``outcome_path``."""
+    outcome = (transport.store(batches_df) if isinstance(transport, Outbox)
+               else deliver(batches_df, transport, **kwargs))
+    outcome.write.mode("overwrite").parquet(outcome_path)
     return batches_df.sparkSession.read.parquet(outcome_path)
 
 

@@ -8,15 +8,16 @@ that follows; only statistics, label counts and fitted models reach the driver.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.operators import churn_profile as profile
 from memberlens.operators import features as feat
-from memberlens.operators import models
+from memberlens.operators import models, screening, training
 from memberlens.operators.boosting import BoostedTrees
+from memberlens.operators.training import Prepared
+from memberlens.session import work_dir
 from memberlens.sources.tables import read_table
 
 _log = logging.getLogger(__name__)
@@ -78,24 +79,8 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- features ---------------------------------------------------------------------------
 
-@dataclass
-class Prepared:
-    rows: DataFrame        # cleaned rows with split
-    model: object          # fitted preprocessing pipeline
-    features: DataFrame    # CustomerID, split, label, features (vector), cached
-    n_train: int
-    inputs: list | None = None   # identity of the input files, when read from a table
-
-
 def prepare(df: DataFrame) -> Prepared:
-    rows = feat.with_split(profile.clean(df))
-    train = rows.filter(F.col("split") == "train")
-    model = feat.fit_preprocessing(train)
-    vectors = (model.transform(rows)
-               .select("CustomerID", "split", F.col("Churn").cast("int").alias("label"), "features")
-               .persist())
-    n_train = vectors.filter(F.col("split") == "train").count()
-    return Prepared(rows, model, vectors, n_train)
+    return training.prepare(profile.clean(df), profile.LABEL_COLUMN, profile.ID_COLUMN)
 
 
 def prepared(spark: SparkSession, root: str) -> Prepared:
@@ -158,11 +143,10 @@ FIT_SETTINGS = {"split_seed": feat.SPLIT_SEED, "test_percent": feat.TEST_PERCENT
 def fit(p: Prepared, estimator):
     """Fit on training rows; a model fitted before on the same input files and settings is
     loaded from the model store instead."""
-    train = p.features.filter(F.col("split") == "train")
     if p.inputs is None or isinstance(estimator, BoostedTrees):
-        return estimator.fit(train)
+        return estimator.fit(p.train)
     from memberlens.operators.model_store import fit_or_load
-    return fit_or_load(p.features.sparkSession, estimator, train, p.inputs, FIT_SETTINGS)
+    return fit_or_load(p.features.sparkSession, estimator, p.train, p.inputs, FIT_SETTINGS)
 
 
 def fit_and_score(p: Prepared, estimator) -> DataFrame:
@@ -173,26 +157,6 @@ def _accuracy(p: Prepared, estimator) -> DataFrame:
     return models.accuracy_by_split(fit_and_score(p, estimator))
 
 
-def train_and_evaluate(df: DataFrame, classifier=None):
-    """Clean, split, fit preprocessing and ``classifier`` on training rows, and evaluate both
-    splits. Returns the fitted classifier, the preprocessing model and a metrics frame with
-    rows, accuracy and the four confusion cells per split. The default classifier is the
-    L2 logistic regression."""
-    p = prepare(df)
-    estimator = classifier or models.logistic(p.n_train)
-    fitted = estimator.fit(p.features.filter(F.col("split") == "train"))
-    scored = models.churn_probability(fitted.transform(p.features))
-    return fitted, p.model, evaluation(scored)
-
-
-def evaluation(scored: DataFrame) -> DataFrame:
-    cell = lambda a, b: F.count_if((F.col("label") == a) & (F.col("prediction") == b)).cast("bigint")
-    return scored.groupBy("split").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
-        cell(0, 0).alias("tn"), cell(0, 1).alias("fp"), cell(1, 0).alias("fn"), cell(1, 1).alias("tp"))
-
-
 def majority_baseline(spark: SparkSession, root: str) -> DataFrame:
     rows = feat.with_split(profile.clean(customers(spark, root)))
     return models.majority(rows.select("split", F.col("Churn").cast("int").alias("label")))
@@ -251,10 +215,72 @@ def churn_training_run(spark: SparkSession, root: str) -> DataFrame:
     duplicates, categorical values) is logged first, as the job's data report."""
     for name, report in profile_report(spark, root).items():
         _log.info("churn table %s: %s", name, [tuple(r) for r in report.collect()])
-    _, _, metrics = train_and_evaluate(customers(spark, root))
+    _, _, metrics = training.train_and_evaluate(cleaned(spark, root), profile.LABEL_COLUMN, profile.ID_COLUMN)
     return metrics
 
 
+def feature_positions(p: Prepared) -> list[tuple[str, str | None]]:
+    """Source column and level (None if numeric) of each position of the feature vector."""
+    indexer = feat.indexer_of(p.model)
+    levels = [(c, level) for c, labels in zip(indexer.getInputCols(), indexer.labelsArray) for level in labels]
+    return levels + [(c, None) for c in feat.scaler_of(p.model).input_cols]
+
+
+def churn_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the tuned model's split gain that each position of the feature vector brings."""
+    p = prepared(spark, root)
+    positions = feature_positions(p)
+    shares = fit(p, models.boosted_trees(**TUNED)).importances(len(positions)).tolist()
+    p.features.unpersist()
+    return spark.createDataFrame([(k, *position, share) for k, (position, share) in enumerate(zip(positions, shares))],
+                                 "feature_index int, column string, level string, importance double")
+
+
+FOLDS = 5
+
+
+def churn_cross_validation(spark: SparkSession, root: str, parallelism: int = 5) -> DataFrame:
+    """Accuracy of the three baseline classifiers on each fold, fitted on the other folds.
+
+    Preprocessing is fitted anew for every fold, so a fold's own rows never reach its statistics.
+    """
+    rows = cleaned(spark, root).withColumn("fold", (feat.id_number(profile.ID_COLUMN) % FOLDS).cast("int")).persist()
+
+    def job(fold: int):
+        def run():
+            part = F.when(F.col("fold") == fold, "test").otherwise("train")
+            p = training.prepare(rows.withColumn("split", part).drop("fold"), profile.LABEL_COLUMN, profile.ID_COLUMN)
+            tested = p.features.filter(F.col("split") == "test")
+            found = []
+            for name, learner in (("logistic", models.logistic(p.n_train)), ("tree", models.decision_tree()),
+                                  ("boosted", models.boosted_trees())):
+                scored = models.accuracy_by_split(learner.fit(p.train).transform(tested)).collect()
+                found += [(name, fold, r.rows, r.accuracy) for r in scored]
+            p.features.unpersist()
+            return found
+        return run
+
+    present = [r.fold for r in rows.select("fold").distinct().collect()]
+    found = models.run_jobs([job(fold) for fold in sorted(present)], parallelism)
+    rows.unpersist()
+    return spark.createDataFrame(found, "model string, fold int, rows bigint, accuracy double")
+
+
+def churn_feature_screening(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Outliers and correlations of the numeric features, over training rows.
+
+    The training rows without outliers, and without redundant features, are written as a table
+    to ``path``, by default a new folder in the shared work folder."""
+    rows, scaler = _scaler(spark, root)
+    train = rows.filter(F.col("split") == "train")
+    report, kept = screening.screen(train, scaler)
+    path = path or work_dir(spark, "churn-screened")
+    kept.write.parquet(path)
+    before, after = train.count(), spark.read.parquet(path).count()
+    _log.info("screening removed %d of %d training rows; the others are in %s", before - after, before, path)
+    return report
+
+
 def profile_report(spark: SparkSession, root: str) -> dict:
     """Missing values, duplicates and categorical values of the raw table, as the training run
     logs them before fitting."""

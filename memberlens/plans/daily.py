@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from memberlens.functions.dates import iso, shift
 from memberlens.operators import history, sync
 from memberlens.plans import rfm
-from memberlens.session import local_path, work_dir
+from memberlens.session import work_dir
 from memberlens.sources import segment_files
 from memberlens.sources.store import VersionedTable
 from memberlens.sources.tables import SEGMENT_ROWS, read_table
@@ -120,7 +120,7 @@ def run_daily(spark: SparkSession, root: str, store_root: str, as_of: str, today
         report.steps_done.append("snapshot")
     if "sync" in steps:
         messages = sync.payloads(sync.sync_delta(store.log_day(as_of), as_of))
-        sender = transport or sync.FolderTransport(local_path(store.outbox))
+        sender = transport or sync.Outbox(f"{store.outbox}/{as_of}")
         outcome = sync.deliver_to(sync.batches(messages, as_of, batch_size), sender, store.sync_path(as_of))
         report.batches_sent = outcome.count()
         report.steps_done.append("sync")

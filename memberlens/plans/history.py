@@ -33,6 +33,11 @@ def new_members(spark: SparkSession, root: str) -> DataFrame:
     return history.new_members(_history(spark, root))
 
 
+def segment_log_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Members whose last logged segment is not their current one."""
+    return history.log_differences(_history(spark, root), _log(spark, root))
+
+
 def compact(spark: SparkSession, rows: DataFrame, store_root: str, label: str,
             reading: str | None = None) -> DataFrame:
     """Write the latest row per member as snapshot version ``label`` and read it back."""

@@ -80,3 +80,18 @@ SELECT from_category, to_category, members,
        CAST(members AS DOUBLE) / SUM(members) OVER (PARTITION BY from_category) AS rate
 FROM ({SEGMENT_TRANSITIONS_SQL}) t
 """
+
+#: The best row of each member in either table; the categories of both must agree.
+SEGMENT_LOG_AUDIT_SQL = """
+WITH now AS (SELECT DISTINCT ON (member_id) member_id, category FROM segment_history WHERE member_id IS NOT NULL
+             ORDER BY member_id, created_on DESC NULLS LAST, category DESC NULLS LAST, rfm_score DESC NULLS LAST),
+     logged AS (SELECT DISTINCT ON (member_id) member_id, category FROM segment_log WHERE member_id IS NOT NULL
+                ORDER BY member_id, created_on DESC NULLS LAST, category DESC NULLS LAST, rfm_score DESC NULLS LAST)
+SELECT member_id, 'not_logged' AS issue, category AS current_category, NULL AS logged_category
+FROM now ANTI JOIN logged USING (member_id)
+UNION ALL
+SELECT member_id, 'not_in_snapshot', NULL, category FROM logged ANTI JOIN now USING (member_id)
+UNION ALL
+SELECT member_id, 'category_differs', now.category, logged.category
+FROM now JOIN logged USING (member_id) WHERE now.category <> logged.category
+"""

@@ -112,6 +112,11 @@ def segments_for(base: DataFrame, unmapped_label: str | None = None, keep: tuple
     return scoring.rfm_segments(base, scoring.rfm_quantiles(base), unmapped_label=unmapped_label, keep=keep)
 
 
+def segments_of(members: DataFrame, orders: DataFrame, as_of: str) -> DataFrame:
+    """Segments of the given members on ``as_of``, from their orders up to then."""
+    return segments_for(metrics.rfm_base_from_orders(members, orders, as_of, _today(as_of, None)))
+
+
 def rfm_segments(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                  today: str | None = None) -> DataFrame:
     """The segmentation job's result: every member's segment and score on ``as_of``."""
@@ -166,28 +171,23 @@ def segment_backfill(spark: SparkSession, root: str, start: str = "2021-12-14",
 #: The base query as parameterised Spark SQL over the views ``members`` and ``member_orders``
 #: (named parameters ``:as_of`` and ``:today``), for teams that keep their jobs in SQL.
 RFM_BASE_SPARK_SQL = """
-SELECT m._id AS member_id,
-       COALESCE(o.total_payable_amount, CAST(0 AS DECIMAL(28, 2))) AS total_payable_amount,
-       COALESCE(o.order_count, 0L) AS order_count,
-       COALESCE(o.diff_in_date, 0) AS diff_in_date,
-       CASE WHEN datediff(CAST(:today AS DATE), m.date_created_ist) <= 60 THEN 'RNP_60'
-            WHEN datediff(CAST(:today AS DATE), m.date_created_ist) BETWEEN 61 AND 120 THEN 'RNP_120'
-            ELSE 'RNP_120+' END AS category,
-       '000' AS rfm_score,
-       :as_of AS created_on
-FROM members m
-LEFT JOIN (
-  SELECT a.member_id, CAST(a.total_payable_amount AS DECIMAL(28, 2)) AS total_payable_amount, a.order_count,
-         datediff(CAST(:as_of AS DATE), a.last_order) AS diff_in_date
-  FROM (SELECT member_id, SUM(COALESCE(payable_amount, 0)) AS total_payable_amount,
-               COUNT(DISTINCT id) AS order_count, MAX(try_to_date(order_date_ist, 'yyyy-MM-dd')) AS last_order
-        FROM member_orders
-        WHERE order_type IN (0, 2) AND status_id IN (11, 12, 14, 15, 20, 74, 75)
-          AND member_id NOT IN ('123ud', '456ud') AND order_date_ist <= :as_of
-        GROUP BY member_id) a
-  JOIN members e ON a.member_id = e._id
-  WHERE e.type != 'retailer' AND e.is_member_bg = 0 AND e.date_created_ist <= CAST(:as_of AS DATE)
-) o ON m._id = o.member_id
+WITH purchases AS (
+  SELECT member_id, SUM(COALESCE(payable_amount, 0)) AS spent, COUNT(DISTINCT id) AS orders,
+         MAX(try_to_date(order_date_ist, 'yyyy-MM-dd')) AS newest
+  FROM member_orders
+  WHERE order_date_ist <= :as_of AND order_type IN (0, 2) AND status_id IN (11, 12, 14, 15, 20, 74, 75)
+  GROUP BY member_id
+), accounts AS (
+  SELECT _id AS account, datediff(DATE(:today), date_created_ist) AS age,
+         type <> 'retailer' AND is_member_bg = 0 AND _id NOT IN ('123ud', '456ud')
+           AND date_created_ist <= DATE(:as_of) AS counts
+  FROM members
+)
+SELECT account AS member_id, CAST(COALESCE(spent, 0) AS DECIMAL(28, 2)) AS total_payable_amount,
+       COALESCE(orders, 0L) AS order_count, COALESCE(datediff(DATE(:as_of), newest), 0) AS diff_in_date,
+       CASE WHEN age <= 60 THEN 'RNP_60' WHEN age <= 120 THEN 'RNP_120' ELSE 'RNP_120+' END AS category,
+       '000' AS rfm_score, :as_of AS created_on
+FROM accounts LEFT JOIN purchases ON counts AND member_id = account
 """
 
 

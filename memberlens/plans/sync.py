@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from memberlens.operators import sync
-from memberlens.session import local_path, work_dir
+from memberlens.session import work_dir
 from memberlens.sources.tables import read_table
 
 DEFAULT_AS_OF = "2021-12-20"
@@ -46,5 +46,5 @@ def sync_delivery(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     """
     base = work_dir(spark, "sync")
     if transport is None:
-        transport = sync.FolderTransport(local_path(base + "/outbox"))
+        transport = sync.Outbox(base + "/outbox")
     return sync.deliver_to(sync_batches(spark, root, as_of), transport, outcome_path or base + "/outcome")

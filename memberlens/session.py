@@ -61,11 +61,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/memberlens/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """A ``file:`` URI as a plain path for Python-side file IO on a shared mount."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 _shipped: set[str] = set()
 
 

@@ -8,7 +8,10 @@ so a job stopped half-way leaves nothing a reader would pick up. Paths go throug
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class VersionedTable:
@@ -55,3 +58,45 @@ class VersionedTable:
         path = self.version_path(label)
         df.write.mode("overwrite").parquet(path)
         return path
+
+
+class BucketedTable(VersionedTable):
+    """State by key that is kept current by slices: a version only stores the buckets that it changed.
+
+    A key's bucket follows from its hash. Each version names, for every bucket, the version that
+    stored it last, in the column ``stored`` of its small table ``buckets``. A version is complete
+    once that table is; a slice that is merged again replaces its own version only.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, key: str, schema: str, buckets: int = 32):
+        super().__init__(spark, f"{root.rstrip('/')}/{name}", "buckets")
+        self.data, self.key, self.schema, self.buckets = f"{root.rstrip('/')}/{name}/data", key, schema, buckets
+
+    def bucket(self, key: str | None = None):
+        return F.pmod(F.xxhash64(key or self.key), F.lit(self.buckets)).cast("int")
+
+    def stored(self, label: str | None) -> dict[int, str]:
+        """The version that holds each bucket as of ``label``; at most one row per bucket."""
+        if label is None:
+            return {}
+        return {r.bucket: r.stored for r in self.read(label, "bucket int, stored string").collect()}
+
+    def state(self, label: str | None, only: set[int] | None = None) -> DataFrame:
+        """The rows as of ``label``, of all buckets or of some."""
+        paths = [f"{self.data}/version={stored}/bucket={bucket}" for bucket, stored in self.stored(label).items()
+                 if only is None or bucket in only]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else \
+            self.spark.createDataFrame([], self.schema)
+
+    def merge(self, touched: set[int], label: str, merged: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the ``touched`` buckets by what ``merged`` makes of their rows before ``label``."""
+        previous = self.latest(before=label)
+        rows = merged(self.state(previous, touched)).withColumn("bucket", self.bucket())
+        path = f"{self.data}/version={label}"
+        rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        written = {r.bucket for r in self.spark.read.schema(f"{self.schema}, bucket int").parquet(path)
+                   .select("bucket").distinct().collect()}
+        known = {b: stored for b, stored in self.stored(previous).items() if b not in touched}
+        table = self.spark.createDataFrame([*known.items(), *((b, label) for b in sorted(written))],
+                                           "bucket int, stored string")
+        self.write(table.coalesce(1), label)

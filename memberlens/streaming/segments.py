@@ -1,10 +1,9 @@
 """Segment change detection over the segment history read as a stream.
 
-The state is the best two rows of every member, kept as a versioned table: each micro-batch
-is ranked together with the state of the members it touches and the new best two rows are
-written as the batch's version. Rows that arrive late with an older date simply rank lower.
-The current result is change detection over the state, which equals change detection over
-every row seen so far.
+The state is the best two rows of every member, in hash buckets of members: each micro-batch is
+ranked together with the buckets it touches, and only those are written anew. Rows that arrive late
+with an older date simply rank lower. The current result is change detection over the state, which
+equals change detection over every row seen so far.
 """
 
 from __future__ import annotations
@@ -13,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.operators import history
-from memberlens.sources.store import VersionedTable
+from memberlens.sources.store import BucketedTable
 from memberlens.sources.tables import SEGMENT_ROWS, stream_reader
 
+TOP_TWO = "member_id string, category string, rfm_score string, created_on string"
+
 
 def slice_label(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
@@ -23,22 +24,15 @@ def slice_label(batch_id: int) -> str:
 
 class TopTwoState:
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.table = VersionedTable(spark, root, "top2")
-
-    def read(self, label: str | None) -> DataFrame:
-        if label is None:
-            return self.spark.createDataFrame([], SEGMENT_ROWS)
-        return self.table.read(label, SEGMENT_ROWS)
+        self.table = BucketedTable(spark, root, "top2", "member_id", TOP_TWO)
 
     def merge(self, batch: DataFrame, label: str) -> None:
-        previous = self.table.latest(before=label)
-        rows = self.read(previous).unionByName(batch.select(*history.ROW_COLUMNS))
-        best = history.top_two(rows).drop("rank")
-        self.table.write(best, label, reading=previous)
+        rows = batch.select(*history.ROW_COLUMNS)
+        touched = {r[0] for r in rows.select(self.table.bucket()).distinct().collect()}
+        self.table.merge(touched, label, lambda state: history.top_two(state.unionByName(rows)).drop("rank"))
 
     def current(self) -> DataFrame:
-        return self.read(self.table.latest())
+        return self.table.state(self.table.latest())
 
 
 def start_segment_changes(spark: SparkSession, history_path: str, state_root: str, checkpoint: str,

@@ -6,6 +6,7 @@ from xml.sax.saxutils import escape
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from memberlens.operators import boosting, churn_profile as profile
@@ -77,11 +78,28 @@ def test_models_beat_the_majority_class(spark, name):
 
 def test_boosting_penalties_shrink_leaf_values():
     x, y = np.arange(40.0)[:, None], (np.arange(40) >= 20).astype(float)
-    step = [boosting.fit_trees(x, y, models.boosted_trees(n_trees=1, alpha=a, lam=lam))[1][0][:, 3].max()
+    bins = boosting.Bins([np.arange(40.0)])
+    rows = boosting.TrainingRows(bins.codes(x), y, np.zeros(40))
+    step = [boosting.grow_tree(rows, bins, models.boosted_trees(alpha=a, lam=lam))[:, boosting.VALUE].max()
             for a, lam in ((0.0, 1.0), (0.0, 9.0), (5.0, 1.0))]
     assert step[0] > step[1] > 0 and step[0] > step[2] > 0
 
 
+def test_spread_rows_grow_the_trees_of_a_single_task(spark, monkeypatch):
+    rows = [(Vectors.dense(k % 7, k % 11, (k * k) % 13), int(k % 7 + k % 11 > 8)) for k in range(600)]
+    train = spark.createDataFrame(rows, ["features", "label"])
+    settings = models.boosted_trees(max_depth=3, n_trees=4)
+    together = settings.fit(train)
+    monkeypatch.setattr(boosting, "PARTITION_ROWS", 150)
+    monkeypatch.setattr(boosting, "TREES_STORED", 2)
+    monkeypatch.setattr(boosting, "NODES_AT_ONCE", 3)
+    spread = settings.fit(train)
+    assert spread.start == together.start and len(spread.trees) == 4
+    for a, b in zip(spread.trees, together.trees, strict=True):
+        assert np.allclose(a, b)
+    assert together.importances(3).sum() == pytest.approx(1) and together.importances(3)[2] < 0.1
+
+
 def test_boosted_trees_match_the_accuracy_of_spark_ml(spark):
     from pyspark.ml.classification import GBTClassifier
 
@@ -139,6 +157,28 @@ def test_workbooks_round_trip_and_quarantine(spark):
                                                                       ("single.xlsx", "no_second_sheet")]
 
 
+def test_damaged_workbooks_are_listed_and_the_others_load(spark):
+    names = [f.name for f in CHURN_CUSTOMERS.fields]
+    good = _xlsx([("Notes", [["x"]]), ("Customers", [names, [7, 1]])])
+    # Deliberately corrupted copies: damaged compressed data, and a text that points nowhere.
+    packed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(good)) as old, zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name))
+    broken = bytearray(packed.getvalue())
+    start = broken.index(b"xl/workbook.xml") + 15
+    broken[start:start + 40] = b"\xff" * 40
+    lost_text = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(good)) as old, zipfile.ZipFile(lost_text, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name).replace(b'<c r="A2"><v>', b'<c r="A2" t="s"><v>'))
+    files = spark.createDataFrame([("good", good), ("broken", bytes(broken)), ("lost", lost_text.getvalue()), ("no", b"")],
+                                  "path string, content binary")
+    assert [(r.path, r.CustomerID) for r in workbooks.ingest(files).collect()] == [("good", 7)]
+    assert sorted(map(tuple, workbooks.rejects(files).collect())) == [
+        ("broken", "unreadable"), ("lost", "unreadable"), ("no", "unreadable")]
+
+
 def test_prefix_scoring_equals_separate_fits(spark):
     from memberlens.plans import churn
     p = churn.prepared(spark, data_dir("sf0.001"))

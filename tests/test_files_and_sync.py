@@ -145,6 +145,49 @@ def test_delivery_retries_then_fails(spark):
         sync.deliver(batches, Flaky(folder, 10), retries=2, backoff=0.0).collect()
 
 
+def test_http_transport_posts_the_body_with_its_headers(monkeypatch):
+    sent = []
+
+    class Answer:
+        def __init__(self, status):
+            self.status = status
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *_):
+            return False
+
+    def answer(status):
+        return lambda request, timeout: sent.append((request, timeout)) or Answer(status)
+
+    # A made-up address and key; nothing is sent.
+    transport = sync.HttpTransport("https://crm.example/messages", "not-a-key", timeout=3, headers={"X-Team": "crm"})
+    monkeypatch.setattr(sync.urllib.request, "urlopen", answer(202))
+    assert transport.send("2021-12-20-000001", '[{"é": 1}]') == 202
+    request, timeout = sent[0]
+    assert (request.full_url, request.method, request.data, timeout) == (
+        "https://crm.example/messages", "POST", '[{"é": 1}]'.encode(), 3)
+    headers = {k.lower(): v for k, v in request.header_items()}
+    assert headers == {"content-type": "application/json", "accept": "*/*", "apikey": "not-a-key",
+                       "idempotency-key": "2021-12-20-000001", "x-team": "crm"}
+    monkeypatch.setattr(sync.urllib.request, "urlopen", answer(302))
+    with pytest.raises(IOError, match="302"):
+        transport.send("2021-12-20-000002", "[]")
+
+
+def test_outbox_holds_every_batch_and_needs_a_known_file_system(spark):
+    batches = spark.createDataFrame([("b1", 1, '["x"]'), ("b2", 2, '["é","z"]')], "batch_id string, size int, body string")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for _ in range(2):
+        outcome = sync.deliver_to(batches, sync.Outbox(f"{folder}/outbox"), f"{folder}/outcome")
+        assert sorted(map(tuple, outcome.collect())) == [("b1", 1, 200, 1), ("b2", 2, 200, 1)]
+        assert {r.batch_id: r.body for r in spark.read.json(f"{folder}/outbox").collect()} == {
+            "b1": '["x"]', "b2": '["é","z"]'}
+    with pytest.raises(Exception, match="(?i)scheme|filesystem"):
+        sync.deliver_to(batches, sync.Outbox("nowhere://outbox"), f"{folder}/outcome")
+
+
 def test_daily_run_rerun_equals_a_clean_run(spark, sf0001):
     from memberlens.plans import daily
     from memberlens.sources.tables import read_table
@@ -155,8 +198,7 @@ def test_daily_run_rerun_equals_a_clean_run(spark, sf0001):
     assert rerun == clean and len(clean) == len(set(clean))
     snap = lambda root: sorted(map(tuple, daily.SegmentStore(spark, root).snapshot("2021-12-21").collect()), key=repr)
     assert snap(clean_root) == snap(rerun_root)
-    outbox = lambda root: {f: open(os.path.join(root, "outbox", f)).read() for f in os.listdir(os.path.join(root, "outbox"))
-                           if f.endswith(".json")}
+    outbox = lambda root: {r.batch_id: r.body for r in spark.read.json(f"{root}/outbox/2021-12-21").collect()}
     assert outbox(clean_root) == outbox(rerun_root)
     total = sum(len(json.loads(b)) for b in outbox(clean_root).values())
     assert total == len(clean)

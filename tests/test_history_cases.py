@@ -52,3 +52,15 @@ def test_top_two_is_limited_before_the_shuffle(spark, sf001):
     plan = history.detect_changes(read_table(spark, sf001, "segment_history"))._jdf.queryExecution() \
         .sparkPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_audit_finds_unlogged_vanished_and_differing_members(spark):
+    now = [("same", "Loyalist", "113", "2021-12-20"), ("new", None, "000", "2021-12-20"),
+           ("moved", "Champions", "111", "2021-12-20"), ("moved", "Loyalist", "113", "2021-12-19"),
+           ("null", None, "111", "2021-12-20"), (None, "Loyalist", "113", "2021-12-20")]
+    log = [("same", "Loyalist", "111", "2021-12-01"), ("moved", "Loyalist", "113", "2021-12-19"),
+           ("gone", "Champions", "111", "2021-12-02"), ("null", "Loyalist", "113", "2021-12-19")]
+    found = history.log_differences(spark.createDataFrame(now * 2, COLS), spark.createDataFrame(log * 2, COLS))
+    assert sorted(map(tuple, found.collect())) == [
+        ("gone", "not_in_snapshot", None, "Champions"), ("moved", "category_differs", "Champions", "Loyalist"),
+        ("new", "not_logged", None, None)]

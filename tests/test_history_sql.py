@@ -17,6 +17,7 @@ CASES = [
     ("daily_change_counts", history_sql.DAILY_CHANGE_COUNTS_SQL),
     ("history_replay", history_sql.HISTORY_REPLAY_SQL),
     ("segment_migration_rates", history_sql.SEGMENT_MIGRATION_RATES_SQL),
+    ("segment_log_audit", history_sql.SEGMENT_LOG_AUDIT_SQL),
 ]
 
 

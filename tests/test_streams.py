@@ -56,3 +56,18 @@ def test_upsert_slices_equal_full_recompute(spark):
     day = read_table(spark, root, "member_orders").filter(F.col("order_date_ist") == "2021-12-20")
     incremental.merge_slice(store, incremental.entering_rows(day, members, "2021-12-20"), "2021-12-20")
     assert _sorted(incremental.metrics_as_of(store, members, "2021-12-20")) == _sorted(full)
+
+
+def test_a_slice_rewrites_only_the_buckets_of_its_members(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = incremental.MetricsStore(spark, root)
+    rows = lambda ids: spark.createDataFrame([(f"m{k}", k, 5, "2021-12-01") for k in ids], "member_id string, id long, "
+                                             "payable_amount int, order_date_ist string")
+    incremental.merge_slice(store, rows(range(200)), "a")
+    incremental.merge_slice(store, rows([7]), "b")
+    stored = store.metrics.stored("b")
+    assert len(stored) == 32 and sum(v == "b" for v in stored.values()) == 1
+    state = {r.member_id: (int(r.total_payable_amount), r.order_count) for r in store.metrics.state("b").collect()}
+    assert len(state) == 200 and state["m7"] == (10, 1) and state["m8"] == (5, 1)
+    incremental.merge_slice(store, rows([]), "c")
+    assert store.metrics.state("c").count() == 200
