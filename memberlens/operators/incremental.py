@@ -65,6 +65,7 @@ def entering_rows(orders: DataFrame, members: DataFrame, as_of: str, rules: Rule
 def merge_slice(store: MetricsStore, rows: DataFrame, label: str) -> str:
     """Merge the eligible order ``rows`` of one slice as metrics version ``label``."""
     bucket = store.metrics.bucket()
+    rows = rows.select("member_id", "id", "payable_amount", order_day().alias("_day")).persist()
     touched = {r[0] for r in rows.select(bucket).distinct().collect()}
     pairs = rows.select("member_id", "id").distinct()
     new_pairs = pairs.join(store.seen_before(label, touched), ["member_id", "id"], "left_anti")
@@ -74,7 +75,7 @@ def merge_slice(store: MetricsStore, rows: DataFrame, label: str) -> str:
     counts = fresh.groupBy("member_id").agg(F.count(F.lit(1)).alias("_new"))
     sums = rows.groupBy("member_id").agg(
         F.sum(F.coalesce(F.col("payable_amount"), F.lit(0))).alias("_amount"),
-        F.max(order_day()).alias("_last"))
+        F.max("_day").alias("_last"))
 
     def merged(state: DataFrame) -> DataFrame:
         return (state.join(sums, "member_id", "full").join(counts, "member_id", "full")
@@ -86,6 +87,7 @@ def merge_slice(store: MetricsStore, rows: DataFrame, label: str) -> str:
                         F.greatest(F.col("last_order"), F.col("_last")).alias("last_order")))
 
     store.metrics.merge(touched, label, merged)
+    rows.unpersist()
     return label
 
 

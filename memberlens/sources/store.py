@@ -89,14 +89,13 @@ class BucketedTable(VersionedTable):
             self.spark.createDataFrame([], self.schema)
 
     def merge(self, touched: set[int], label: str, merged: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the ``touched`` buckets by what ``merged`` makes of their rows before ``label``."""
+        """Replace the ``touched`` buckets by what ``merged`` makes of their rows before ``label``; it
+        must leave rows in each of them."""
         previous = self.latest(before=label)
         rows = merged(self.state(previous, touched)).withColumn("bucket", self.bucket())
         path = f"{self.data}/version={label}"
         rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-        written = {r.bucket for r in self.spark.read.schema(f"{self.schema}, bucket int").parquet(path)
-                   .select("bucket").distinct().collect()}
         known = {b: stored for b, stored in self.stored(previous).items() if b not in touched}
-        table = self.spark.createDataFrame([*known.items(), *((b, label) for b in sorted(written))],
+        table = self.spark.createDataFrame([*known.items(), *((b, label) for b in sorted(touched))],
                                            "bucket int, stored string")
         self.write(table.coalesce(1), label)
