@@ -12,15 +12,18 @@ fingerprinted; the similarity of others is zero.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from memberlens.llm.common import prepare_workers, read_table
+from memberlens.llm.common import materialize, prepare_workers, read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -28,8 +31,11 @@ MAX_BITS = 19
 BLOCKS, BLOCK_BITS = 4, 16
 #: ASCII white space and signs separate words; texts come in lower case.
 _PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-#: Text of a benchmark that the index may hold. It goes to every task, so its size is checked.
-MAX_BENCHMARK_BYTES = 64 << 20
+#: Text of the items that are searched for at once, as their index goes to every task. A larger
+#: benchmark takes more than one pass over the documents.
+BLOCK_BYTES = 32 << 20
+#: Stands for items without an id.
+NO_ID = -1
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                  0x85EBCA77C2B2AE63], np.uint64)
@@ -57,14 +63,19 @@ def _held(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 class ItemIndex:
     """Benchmark items by fingerprint blocks, with shingle weights for the exact check."""
 
-    def __init__(self, items: list[tuple[int, bytes]], similarity: float, max_bits: int):
+    def __init__(self, items: list[tuple[int, bytes]], similarity: float, max_bits: int, total: int | None = None,
+                 shared: dict[int, int] | None = None):
+        """``total`` and ``shared`` are the number of all items and of those that hold a shingle, for
+        shingles of more than one item; by default ``items`` are all there are."""
         self.similarity, self.max_bits = similarity, max_bits
         self.ids = [item for item, _ in items]
         self.sets = [shingles(text) for _, text in items]
         held = Counter(h for s in self.sets for h in set(s.tolist()))
-        # Inverse document frequency over the items; shingles of no item weigh as the rarest do.
-        self.rarest = float(np.log(1 + len(items)))
-        self.weight = {h: float(np.log((1 + len(items)) / n)) + 0.1 for h, n in held.items()}
+        held.update({h: n - held[h] for h, n in (shared or {}).items() if h in held})
+        # Inverse document frequency over all items; shingles of no item here weigh as the rarest do.
+        total = total or len(items)
+        self.rarest = float(np.log(1 + total))
+        self.weight = {h: float(np.log((1 + total) / n)) + 0.1 for h, n in held.items()}
         self.spread = min(self.weight.values(), default=1.0) / max(self.rarest, *self.weight.values(), 0.1)
         self.known = np.array(sorted(held), np.uint64)
         self.screen = np.zeros(1 << 20, bool)
@@ -106,10 +117,11 @@ class ItemIndex:
         return out
 
     def alike(self, window: Counter, item: int) -> float:
-        """Weighted Jaccard similarity of two bags of shingles."""
+        """Weighted Jaccard similarity of two bags; what the item doesn't hold weighs as the rarest shingles."""
         other = self.counts[item]
-        both = sum(self.weight.get(h, self.rarest) * min(n, other[h]) for h, n in window.items() if h in other)
-        total = sum(self.weight.get(h, self.rarest) * n for bag in (window, other) for h, n in bag.items())
+        both = sum(self.weight[h] * min(n, other[h]) for h, n in window.items() if h in other)
+        total = sum(self.weight[h] * n for h, n in other.items()) + sum(
+            (self.weight[h] if h in other else self.rarest) * n for h, n in window.items())
         return both / (total - both) if total > both else 1.0
 
     def search(self, text: bytes) -> dict[int, float]:
@@ -150,29 +162,57 @@ def _lowered() -> Column:
     return F.coalesce(F.lower("text"), F.lit("")).cast("binary")
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _distinct_shingles(texts: pa.Array) -> pa.Array:
+    return pa.array([np.unique(shingles(t.as_py())).view(np.int64) for t in texts], pa.list_(pa.int64()))
+
+
+def item_indexes(benchmark: DataFrame, similarity: float, max_bits: int) -> Iterator[ItemIndex]:
+    """Indexes of all items in blocks of about ``BLOCK_BYTES`` of text. Shingles weigh by all items."""
+    items = benchmark.select(F.coalesce("item_id", F.lit(NO_ID)).alias("item_id"), _lowered().alias("text"))
+    items = items.where("octet_length(text) > 0")
+    size, total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count(F.lit(1))).first()
+    blocks = max(1, -(-size // BLOCK_BYTES))
+    if blocks == 1:
+        yield ItemIndex([(r["item_id"], bytes(r["text"])) for r in items.collect()], similarity, max_bits)
+        return
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(blocks)))
+    held = items.select("block", F.explode(_distinct_shingles("text")).alias("shingle"))
+    shared = materialize(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.collect_set("block").alias("blocks"))
+                         .where("n > 1").select(F.explode("blocks").alias("block"), "shingle", "n"), "shared-shingles")
+    for block in range(blocks):
+        here = F.col("block") == block
+        counts = {r.shingle % (1 << 64): r.n for r in shared.where(here).collect()}
+        yield ItemIndex([(r["item_id"], bytes(r["text"])) for r in items.where(here).collect()], similarity, max_bits,
+                        total, counts)
+
+
+def _search(index: Broadcast):
+    @F.arrow_udf("map<bigint,double>")
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([list(index.value.search(t.as_py()).items()) for t in texts],
+                        pa.map_(pa.int64(), pa.float64()))
+    return run
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
                       max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with ``items``: a map from each benchmark item found to its similarity.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are compared in lower case, without signs.
-    NULL and empty texts and items match nothing; repeated rows are each searched. A benchmark
-    above ``MAX_BENCHMARK_BYTES`` is an error: split it and run once for each part.
+    NULL and empty texts and items match nothing; repeated rows are each searched. Items without an
+    id are found as item -1. An input column ``items`` is replaced.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
-    items = benchmark.select("item_id", _lowered().alias("text")).where("octet_length(text) > 0")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text, more than {MAX_BENCHMARK_BYTES}")
-    index = spark.sparkContext.broadcast(
-        ItemIndex([(r["item_id"], bytes(r["text"])) for r in items.collect()], similarity, max_bits))
-
-    @F.arrow_udf("map<bigint,double>")
-    def found(texts: pa.Array) -> pa.Array:
-        return pa.array([list(index.value.search(t.as_py()).items()) for t in texts],
-                        pa.map_(pa.int64(), pa.float64()))
-
-    return docs.withColumn("items", found(_lowered()))
+    found = None
+    for index in item_indexes(benchmark, similarity, max_bits):
+        items = _search(spark.sparkContext.broadcast(index))(_lowered())
+        if found is None:
+            found = docs.withColumn("items", items)
+        else:  # the earlier search is stored, so that a task holds one index at a time
+            found = materialize(found, "matches").withColumn("items", F.map_concat("items", items))
+    return found
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

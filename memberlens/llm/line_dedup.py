@@ -75,22 +75,31 @@ def _borders(size: int):
 
 
 def _dropped(before: dict[int, list[int]], after: dict[int, list[int]], min_docs: int):
-    """Rows of a sorted slice whose line has an earlier holder and ``min_docs`` holders in all."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = list(batches)
-        if not rows:
-            return
-        table = pa.Table.from_batches(rows)
-        part = TaskContext.get().partitionId()
-        head, tail = before[part], after[part]
-        lines = np.concatenate([np.array(head, np.int64), table["line"].to_numpy(),
-                                np.array(tail, np.int64)])
+    """Rows of a sorted slice whose line has an earlier holder and ``min_docs`` holders in all.
+
+    Whether a line has so many shows within ``min_docs`` rows around it, so batches pass one by one."""
+    def marked(batch: pa.RecordBatch, head: list[int], tail: list[int]) -> pa.RecordBatch:
+        lines = np.concatenate([np.array(head, np.int64), batch.column("line").to_numpy(), np.array(tail, np.int64)])
         edges = np.flatnonzero(np.diff(lines)) + 1
         starts, ends = np.r_[0, edges], np.r_[edges, len(lines)]
         drop = np.repeat(ends - starts >= min_docs, ends - starts)
         drop[starts] = False
-        yield from table.select(["doc_id", "version", "places", "n_lines"]).filter(
-            pa.array(drop[len(head):len(lines) - len(tail)])).combine_chunks().to_batches()
+        return batch.select(["doc_id", "version", "places", "n_lines"]).filter(
+            pa.array(drop[len(head):len(lines) - len(tail)]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held = TaskContext.get().partitionId(), None
+        head = before.get(part, [])
+        for batch in batches:
+            if held is not None and len(batch) < min_docs:
+                held = pa.concat_batches([held, batch])
+                continue
+            if held is not None:
+                yield marked(held, head, batch.column("line")[:min_docs].to_pylist())
+                head = (head + held.column("line")[-min_docs:].to_pylist())[-min_docs:]
+            held = batch
+        if held is not None:
+            yield marked(held, head, after[part])
     return run
 
 
@@ -174,21 +183,19 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
     line and stays NULL. All rows stay, also those that lose every line.
     """
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    bitmaps = line_bitmaps(docs, min_chars, min_docs).select(
-        F.col("doc_id").alias("_id"), F.col("version").alias("_version"),
-        F.col("n_dropped").alias("_n_dropped"), F.col("keep").alias("_keep"))
-    joined = docs.select(*columns).withColumn("_own", _version()).join(
+    bitmaps = line_bitmaps(docs, min_chars, min_docs).withColumnsRenamed({"doc_id": "id", "version": "of"})
+    # The row travels as one column, so that its names meet no others.
+    joined = docs.select(F.struct(*columns).alias("doc"), _version().alias("version")).join(
         bitmaps.hint("shuffle_hash"),
-        F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_version")), "left")
+        F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of")), "left")
     # Only texts that lose lines go through Python.
-    changed = _kept_text(F.when(F.col("_keep").isNotNull(), text_bytes()), "_keep").cast("string")
-    n_lines = F.octet_length(F.coalesce("text", F.lit(""))) - F.octet_length(
-        F.replace(F.coalesce("text", F.lit("")), F.lit("\n"), F.lit(""))) + 1
-    return (joined.withColumn("_changed", changed)
-            .select(*[F.coalesce("_changed", "text").alias("text") if c == "text" else F.col(c)
+    text = F.coalesce("doc.text", F.lit(""))
+    changed = _kept_text(F.when(F.col("keep").isNotNull(), text_bytes("doc.text")), "keep").cast("string")
+    n_lines = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
+    return (joined.withColumn("changed", changed)
+            .select(*[F.coalesce("changed", "doc.text").alias("text") if c == "text" else F.col("doc")[c].alias(c)
                       for c in columns],
-                    n_lines.cast("long").alias("n_lines"),
-                    F.coalesce("_n_dropped", F.lit(0)).alias("n_dropped")))
+                    n_lines.cast("long").alias("n_lines"), F.coalesce("n_dropped", F.lit(0)).alias("n_dropped")))
 
 
 def line_dedup_digest(spark: SparkSession, root: str) -> DataFrame:

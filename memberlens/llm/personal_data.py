@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.llm.common import prepare_workers, read_table
+from memberlens.llm.common import prepare_workers, read_table, slices_by_size
 
 KINDS = ["email", "ip", "card", "phone"]
 #: Kinds that only the tagger finds come after the four above where spans start together.
@@ -40,6 +40,16 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def is_card(digits: str) -> bool:
+    return 14 <= len(digits) <= 19 and luhn(digits)
+
+
+def is_byte(digits: str) -> bool:
+    """Whether a number is 255 at most; it may have any number of leading zeros."""
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or "0") <= 255
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """As a search for the whole address pattern, in time linear in the text."""
     free, at = 0, text.find("@")
@@ -58,11 +68,10 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of every pattern match that passes its check, in order."""
     found = [(a, b, "email") for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(map(is_byte, m[0].split("."))):
             found.append((m.start(), m.end(), "ip"))
     for m in _CARD.finditer(text):
-        digits = re.sub("[^0-9]", "", m[0])
-        if 14 <= len(digits) <= 19 and luhn(digits):
+        if is_card(re.sub("[^0-9]", "", m[0])):
             found.append((m.start(), m.end(), "card"))
     for m in _PHONE.finditer(text):
         if 10 <= len(re.sub("[^0-9]", "", m[0])) <= 15:
@@ -77,6 +86,8 @@ N_TAGS = 1 + 2 * len(TAGGED)
 ALPHABET = "abcdefghijklmnopqrstuvwxyz@.:-+()[]=\"'_/# \n,"
 HIDDEN, EMBEDDED = 24, 12
 WINDOW, OVERLAP = 160, 40
+#: Bytes of text that are tagged at once; the scores take about 80 times as much.
+TEXT_BYTES = 1 << 20
 #: What a tagged span must hold to count as its kind; cards must pass their checksum too.
 HOLDS = {"email": re.compile(r"(?<!\S)\S+\s?(?:@|[(\[]at[)\]])\s?\S+(?:\s?[(\[]dot[)\]]\s?\S+)*", re.IGNORECASE),
          "ip": re.compile(r"[0-9]\.[0-9]"), "card": re.compile("[0-9]"), "phone": re.compile("([^0-9]*[0-9]){7}"),
@@ -360,7 +371,7 @@ def tagged_spans(model: dict, texts: list[str]) -> list[list[tuple[int, int, str
             kind = TAGGED[(path[start] - 1) // 2]
             found = whole[a + start:a + end]
             if (path[start] and end - start >= 6 and (held := HOLDS[kind].search(found))
-                    and (kind != "card" or luhn(re.sub("[^0-9]", "", found)))):
+                    and (kind != "card" or is_card(re.sub("[^0-9]", "", found)))):
                 first, last = held.span() if kind in CUT else (0, len(found))
                 at = int(a + start - begins[row])
                 out[row].append((at + first, at + last, kind))
@@ -394,15 +405,13 @@ def find_personal_data(docs: DataFrame, model: dict | None = None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model or train_tagger())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 300):
-                part = batch.slice(at, 300)
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                base = [pattern_spans(t) for t in texts]
-                both = map(merge_spans, base, tagged_spans(shared.value, texts))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(map(_listed, base), pa.string()),
-                     pa.array(map(_listed, both), pa.string())], ["doc_id", "base", "spans"])
+        for part in slices_by_size(batches, "text", TEXT_BYTES):
+            texts = [t or "" for t in part.column("text").to_pylist()]
+            base = [pattern_spans(t) for t in texts]
+            both = map(merge_spans, base, tagged_spans(shared.value, texts))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(map(_listed, base), pa.string()),
+                 pa.array(map(_listed, both), pa.string())], ["doc_id", "base", "spans"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, base string, spans string")

@@ -6,8 +6,11 @@ documents of the same language and source: their transformed counts form a vecto
 and spread of each group come from the minimum covariance determinant (the tightest three
 quarters of the group), and a document too far from the centre in Mahalanobis distance goes.
 
-Only DataFrame functions run here. A group may hold any share of the rows: it is only ever
-aggregated, and its estimates (one row per group) are joined back.
+Small groups lean on the estimate for all documents, the more so the smaller they are, and that one
+on a wide spread, so a document's verdict doesn't depend on whether its group reaches some size.
+
+Only DataFrame functions run here. A group may hold any share of the rows: it is only ever aggregated,
+and its estimates (one row per group) are joined back, by group and salt.
 """
 
 from __future__ import annotations
@@ -23,8 +26,12 @@ MAX_REPEAT_PERCENT = 50
 #: Share of a group that the covariance estimate rests on, and the number of refinement steps.
 CORE_SHARE = 0.75
 STEPS = 4
-#: Smaller (language, source) groups are pooled; a pool smaller than this rejects nothing.
-MIN_GROUP = 60
+#: An estimate counts as this many documents where it makes up for a small group.
+LEAN = 60
+#: Spread per coordinate that the estimate for all documents leans on in turn.
+WIDE_SPREAD = [2.0, 0.5, 0.3, 0.4]
+#: Tasks that a group's rows can spread over when they meet its estimates.
+SALTS = 32
 #: Squared distance beyond which a document is an outlier: the 1 - 1e-7 quantile of the
 #: chi-squared distribution with four degrees of freedom.
 CUTOFF = 38.2
@@ -34,7 +41,8 @@ CHI2_MEDIAN = 3.357
 #: A character other than ASCII white space.
 NOT_SPACE = r"[^ \t\n\x0B\f\r]"
 
-VECTOR = ["_v0", "_v1", "_v2", "_v3"]
+VECTOR = ["v0", "v1", "v2", "v3"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 #: Least standard deviation per coordinate, so that a group without any symbols or repeats
 #: doesn't reject the first document that has one.
 LEAST_SPREAD = [0.25, 0.15, 0.1, 0.1]
@@ -46,10 +54,10 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     A word is a run of characters other than ASCII white space. NULL and empty texts have none.
     """
     source = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(source, "\n"), lambda line: F.regexp_like(line, F.lit(NOT_SPACE)))
-    out = (docs
-           .withColumn("_words", F.array_remove(F.split(source, r"[ \t\n\x0B\f\r]+"), ""))
-           .withColumn("_lines", lines)
+    # The row travels as one column, so that its names meet no others.
+    out = (docs.select(F.struct(*[c for c in docs.columns if c not in COUNTS]).alias("doc"), source.alias("source"))
+           .withColumn("_words", F.array_remove(F.split("source", r"[ \t\n\x0B\f\r]+"), ""))
+           .withColumn("_lines", F.filter(F.split("source", "\n"), lambda line: F.regexp_like(line, F.lit(NOT_SPACE))))
            .withColumn("n_words", F.size("_words").cast("long")))
     # A three-word window is a hash and its place; after sorting, equal windows are neighbours.
     windows = F.when(F.col("n_words") >= 3, F.transform(
@@ -67,14 +75,14 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         F.lit(0), lambda total, x: total + x)
     return (out
             .withColumn("word_chars", F.length(F.array_join("_words", "")).cast("long"))
-            .withColumn("n_symbols", F.regexp_count(source, F.lit(r"[#*$%&|<>]")).cast("long"))
+            .withColumn("n_symbols", F.regexp_count("source", F.lit(r"[#*$%&|<>]")).cast("long"))
             .withColumn("n_dup_lines",
                         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
             .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
             .withColumn("base_failed",
                         (F.col("n_words") < MIN_WORDS)
                         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
-            .drop("_words", "_lines", "_sorted", "_places"))
+            .select("doc.*", *COUNTS))
 
 
 def _vector() -> list[Column]:
@@ -85,88 +93,103 @@ def _vector() -> list[Column]:
             F.sqrt(F.col("n_repeat_words") / words)]
 
 
-def _moments(rows: DataFrame) -> DataFrame:
-    """Mean and the Cholesky factor of the covariance per group, one row each."""
-    aggs = [F.avg(v).alias(f"m{i}") for i, v in enumerate(VECTOR)]
-    aggs += [F.covar_pop(VECTOR[i], VECTOR[j]).alias(f"c{i}{j}")
-             for i in range(len(VECTOR)) for j in range(i + 1)]
-    out = rows.groupBy("_group").agg(*aggs)
-    for i in range(len(VECTOR)):
-        for j in range(i + 1):
-            rest = F.col(f"c{i}{j}")
-            for k in range(j):
-                rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
-            if i == j:
-                out = out.withColumn(f"l{i}{j}", F.sqrt(F.greatest(
-                    rest, F.lit(0.0)) + LEAST_SPREAD[i] ** 2))
-            else:
-                out = out.withColumn(f"l{i}{j}", rest / F.col(f"l{j}{j}"))
-    return out.select("_group", *[f"m{i}" for i in range(len(VECTOR))],
-                      *[f"l{i}{j}" for i in range(len(VECTOR)) for j in range(i + 1)])
+def _pairs() -> list[tuple[int, int]]:
+    return [(i, j) for i in range(len(VECTOR)) for j in range(i + 1)]
+
+
+def _mixed(rows: DataFrame, weight: str, *keys: str) -> DataFrame:
+    """One mean and covariance for all rows, each of which stands for ``weight`` documents."""
+    total = F.sum(weight)
+    means = {f"m{i}": F.sum(F.col(weight) * F.col(f"m{i}")) / total for i in range(len(VECTOR))}
+    products = {f"c{i}{j}": F.sum(F.col(weight) * (F.col(f"c{i}{j}") + F.col(f"m{i}") * F.col(f"m{j}"))) / total
+                for i, j in _pairs()}
+    found = rows.groupBy(*keys).agg(total.alias("n"), *[c.alias(name) for name, c in (means | products).items()])
+    return found.withColumns({f"c{i}{j}": F.col(f"c{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}") for i, j in _pairs()})
+
+
+def _leaning(groups: DataFrame) -> DataFrame:
+    """Estimates of all ``groups`` (``group``, ``n``, means, covariances), small ones near that of everyone."""
+    columns = [*[f"m{i}" for i in range(len(VECTOR))], *[f"c{i}{j}" for i, j in _pairs()]]
+    wide = {f"c{i}{j}": F.lit(WIDE_SPREAD[i] ** 2 if i == j else 0.0) for i, j in _pairs()}
+    lean = F.lit(LEAN).cast("double").alias("n")
+    everyone = _mixed(groups, "n")
+    # One row with a few numbers, whatever the number of documents and groups.
+    everyone = _mixed(everyone.unionByName(everyone.withColumns({"n": lean, **wide})), "n").first()
+    shared = [F.lit(everyone[c]).cast("double").alias(c) for c in columns]
+    return _mixed(groups.select("group", "n", *columns).unionByName(groups.select("group", lean, *shared)), "n", "group")
+
+
+def _factors(estimates: DataFrame) -> DataFrame:
+    """Means and the Cholesky factors of the covariances."""
+    out = estimates
+    for i, j in _pairs():
+        rest = F.col(f"c{i}{j}")
+        for k in range(j):
+            rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
+        out = out.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(0.0)) + LEAST_SPREAD[i] ** 2) if i == j
+                             else rest / F.col(f"l{j}{j}"))
+    return out.select("group", *[f"m{i}" for i in range(len(VECTOR))], *[f"l{i}{j}" for i, j in _pairs()])
+
+
+def _join(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows with what belongs to their group, however many rows it has."""
+    salted = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.join(salted, ["group", "salt"], "left")
 
 
 def _distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Add ``_d2``, the squared Mahalanobis distance from the row's group centre."""
-    out = rows.join(estimates, "_group", "left")
-    total = F.lit(0.0)
+    """Add ``d2``, the squared Mahalanobis distance from the centre of the row's group."""
+    out, total = _join(rows, estimates), F.lit(0.0)
     for i, v in enumerate(VECTOR):
         rest = F.col(v) - F.col(f"m{i}")
         for k in range(i):
-            rest = rest - F.col(f"l{i}{k}") * F.col(f"_z{k}")
-        out = out.withColumn(f"_z{i}", rest / F.col(f"l{i}{i}"))
-        total = total + F.col(f"_z{i}") * F.col(f"_z{i}")
-    return out.withColumn("_d2", total).drop(*[f"_z{i}" for i in range(len(VECTOR))],
-                                             *[c for c in estimates.columns if c != "_group"])
+            rest = rest - F.col(f"l{i}{k}") * F.col(f"z{k}")
+        out = out.withColumn(f"z{i}", rest / F.col(f"l{i}{i}"))
+        total = total + F.col(f"z{i}") * F.col(f"z{i}")
+    return out.withColumn("d2", total).select(*rows.columns, "d2")
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
     """Centre, spread and distance scale of every group by the minimum covariance determinant.
 
     Starts from the rows near the coordinate medians, then repeats: estimate from the core,
-    measure every row, take the nearest ``CORE_SHARE`` as the new core. No step can enlarge the
-    determinant of the core's covariance.
+    measure every row, take the nearest ``CORE_SHARE`` as the new core.
     """
-    medians = rows.groupBy("_group").agg(*[
-        F.percentile_approx(v, [0.25, 0.5, 0.75], 2000).alias(f"q{i}")
-        for i, v in enumerate(VECTOR)])
-    start = medians.select("_group", *[
-        F.col(f"q{i}")[1].alias(f"m{i}") for i in range(len(VECTOR))], *[
-        (F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(LEAST_SPREAD[i]))
-         if i == j else F.lit(0.0)).alias(f"l{i}{j}")
-        for i in range(len(VECTOR)) for j in range(i + 1)])
-    estimates = materialize(start, "quality-start")
+    medians = rows.groupBy("group").agg(F.count(F.lit(1)).cast("double").alias("n"), *[
+        F.percentile_approx(v, [0.25, 0.5, 0.75], 2000).alias(f"q{i}") for i, v in enumerate(VECTOR)])
+    start = medians.select("group", "n", *[F.col(f"q{i}")[1].alias(f"m{i}") for i in range(len(VECTOR))], *[
+        (F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(2)) if i == j else F.lit(0.0)).alias(f"c{i}{j}")
+        for i, j in _pairs()])
+    estimates = materialize(_factors(_leaning(materialize(start, "quality-start"))), "quality-core")
     for _ in range(STEPS):
         measured = _distance(rows, estimates)
-        limits = measured.groupBy("_group").agg(
-            F.percentile_approx("_d2", CORE_SHARE, 2000).alias("_limit"))
-        core = measured.join(limits, "_group").where("_d2 <= _limit")
-        estimates = materialize(_moments(core), "quality-core")
-    scale = _distance(rows, estimates).groupBy("_group").agg(
-        F.greatest(F.percentile_approx("_d2", 0.5, 2000) / CHI2_MEDIAN, F.lit(1.0)).alias("_scale"),
-        F.count(F.lit(1)).alias("_rows"))
-    return materialize(estimates.join(scale, "_group"), "quality-estimates")
+        limits = materialize(measured.groupBy("group").agg(F.percentile_approx("d2", CORE_SHARE, 2000).alias("limit")),
+                             "quality-limits")
+        core = _join(measured, limits).where("d2 <= limit").groupBy("group").agg(
+            F.count(F.lit(1)).cast("double").alias("n"), *[F.avg(v).alias(f"m{i}") for i, v in enumerate(VECTOR)],
+            *[F.covar_pop(VECTOR[i], VECTOR[j]).alias(f"c{i}{j}") for i, j in _pairs()])
+        estimates = materialize(_factors(_leaning(materialize(core, "quality-moments"))), "quality-core")
+    scale = _distance(rows, estimates).groupBy("group").agg(
+        F.greatest(F.percentile_approx("d2", 0.5, 2000) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
+    return materialize(estimates.join(scale, "group"), "quality-estimates")
 
 
 def judge(counted: DataFrame) -> DataFrame:
-    """Add ``distance`` (squared, NULL where the group is too small) and ``kept``.
+    """Add ``distance`` (squared, NULL for rows of a group where all fail the hard limits) and ``kept``.
 
     ``counted`` comes from :func:`with_counts` and is read several times, so pass a table.
     """
     columns = [c for c in counted.columns if c not in ("distance", "kept")]
-    rows = (counted.select(*columns)
-            .withColumn("_own", F.xxhash64(F.coalesce("lang", F.lit("")), F.coalesce("source", F.lit(""))))
-            .withColumns(dict(zip(VECTOR, _vector(), strict=True))))
-    sizes = rows.where("NOT base_failed").groupBy("_own").agg(F.count(F.lit(1)).alias("_size"))
-    small = materialize(sizes.where(F.col("_size") >= MIN_GROUP).select("_own", F.col("_own").alias("_group")),
-                        "quality-groups")
-    rows = rows.join(small, "_own", "left").withColumn("_group", F.coalesce("_group", F.lit(0)))
-    estimates = robust_estimates(rows.where("NOT base_failed").select("_group", *VECTOR))
-    scale = estimates.select("_group", "_scale", "_rows")
-    judged = _distance(rows, estimates.drop("_scale", "_rows")).join(scale, "_group", "left")
-    distance = F.when(F.col("_rows") >= MIN_GROUP, F.col("_d2") / F.col("_scale"))
-    return (judged.withColumn("distance", distance)
+    group = F.xxhash64(F.coalesce("lang", F.lit("")), F.coalesce("source", F.lit("")))
+    rows = counted.select(F.struct(*columns).alias("doc"), "base_failed", group.alias("group"),
+                          (F.monotonically_increasing_id() % SALTS).cast("int").alias("salt"),
+                          *[value.alias(v) for v, value in zip(VECTOR, _vector(), strict=True)])
+    estimates = robust_estimates(rows.where("NOT base_failed").select("group", "salt", *VECTOR))
+    scale = estimates.select("group", "scale")
+    judged = _join(_distance(rows, estimates.drop("scale")), scale)
+    return (judged.withColumn("distance", F.col("d2") / F.col("scale"))
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(F.col("distance") > CUTOFF, F.lit(False)))
-            .select(*columns, "distance", "kept"))
+            .select("doc.*", "distance", "kept"))
 
 
 def quality_rules(docs: DataFrame) -> DataFrame:

@@ -114,7 +114,10 @@ def fingerprint_links(points: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         raise ValueError(f"max_bits must be from 0 to {BLOCKS // 2 - 1}")
     masks = F.array(*[F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits"))
                       for i, m in enumerate(_bucket_masks(max_bits))])
-    buckets = (points.select("fingerprint", F.explode(masks).alias("key"))
+    # A fixed number of partitions: each fingerprint becomes many rows, which two tasks would take long for.
+    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = (points.select("fingerprint").repartition(partitions, "fingerprint")
+               .select("fingerprint", F.explode(masks).alias("key"))
                .groupBy("key.mask", "key.bits").agg(F.collect_list("fingerprint").alias("bucket"))
                .where(F.size("bucket") > 1))
     return buckets.select(F.explode(_bucket_links(max_bits)("bucket")).alias("link")).select("link.a", "link.b")
@@ -150,11 +153,12 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "version"))
     group = F.coalesce("component_id", "fingerprint")
     kept = (found.groupBy(group, F.col("component_id").isNull()).agg(first.alias("kept"))
-            .select(F.col("kept.doc_id").alias("_id"), F.col("kept.version").alias("_version")))
-    marked = docs.withColumn("_own", F.xxhash64(text_bytes()))
-    return (marked.join(kept, F.col("doc_id").eqNullSafe(F.col("_id"))
-                        & (F.col("_own") == F.col("_version")), "left_semi")
-            .dropDuplicates(["doc_id", "_own"]).drop("_own"))
+            .select(F.col("kept.doc_id").alias("id"), F.col("kept.version").alias("of")))
+    # The row travels as one column, so that its names meet no others.
+    marked = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("own_id"),
+                         F.xxhash64(text_bytes()).alias("version"))
+    return (marked.join(kept, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of")), "left_semi")
+            .dropDuplicates(["own_id", "version"]).select("doc.*"))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

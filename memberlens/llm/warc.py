@@ -68,8 +68,9 @@ def parse_record(data: bytes, at: int = 0) -> tuple[int, dict]:
     if body < 4:
         raise ValueError("headers without end")
     headers = _headers(data[at:body - 4])
-    end = body + int(headers.get("content-length", "-"))
-    if data[end:end + 4] != b"\r\n\r\n":
+    length = int(headers.get("content-length", "-"))
+    end = body + length
+    if length < 0 or data[end:end + 4] != b"\r\n\r\n":
         raise ValueError("wrong length")
     block = data[body:end]
     if headers.get("warc-block-digest", "sha1:" + digest(block)) != "sha1:" + digest(block):
