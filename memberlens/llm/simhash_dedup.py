@@ -116,7 +116,7 @@ def fingerprint_links(points: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                       for i, m in enumerate(_bucket_masks(max_bits))])
     # A fixed number of partitions: each fingerprint becomes many rows, which two tasks would take long for.
     partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = (points.select("fingerprint").repartition(partitions, "fingerprint")
+    buckets = (points.select("fingerprint").repartition(partitions)
                .select("fingerprint", F.explode(masks).alias("key"))
                .groupBy("key.mask", "key.bits").agg(F.collect_list("fingerprint").alias("bucket"))
                .where(F.size("bucket") > 1))
