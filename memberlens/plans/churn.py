@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -236,6 +238,27 @@ def churn_feature_importance(spark: SparkSession, root: str) -> DataFrame:
                                  "feature_index int, column string, level string, importance double")
 
 
+def churn_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """What each feature column adds to a customer's churn risk, largest first.
+
+    A column's contribution is its part of the logistic model's score, less what it adds on average
+    for training rows, so a customer's contributions add up to their score but for a constant."""
+    p = prepared(spark, root)
+    model = fit(p, models.logistic(p.n_train))
+    weights = model.coefficients.toArray().tolist()
+    means = p.train.select(Summarizer.mean(F.col("features"))).first()[0].toArray().tolist()
+    parts: dict[str, list] = {}
+    for k, (column, _) in enumerate(feature_positions(p)):
+        parts.setdefault(column, []).append((F.col("values")[k] - means[k]) * weights[k])
+    # Sorting by the negated value puts the largest first, and equal ones in order of their names.
+    reasons = F.sort_array(F.array(*[F.struct((-sum(terms, F.lit(0.0))).alias("less"), F.lit(column).alias("column"))
+                                     for column, terms in parts.items()]))
+    scored = models.churn_probability(model.transform(p.features)).withColumn("values", vector_to_array("features"))
+    return (scored.select("CustomerID", "probability", F.posexplode(reasons).alias("at", "reason"))
+            .select("CustomerID", "reason.column", (-F.col("reason.less")).alias("contribution"),
+                    (F.col("at") + 1).alias("place"), "probability"))
+
+
 FOLDS = 5
 
 

@@ -26,7 +26,7 @@ from memberlens.operators import history, sync
 from memberlens.plans import rfm
 from memberlens.session import work_dir
 from memberlens.sources import segment_files
-from memberlens.sources.store import VersionedTable
+from memberlens.sources.store import VersionedTable, partition_values
 from memberlens.sources.tables import SEGMENT_ROWS, read_table
 
 ALL_STEPS = ("export", "log", "snapshot", "sync")
@@ -48,10 +48,15 @@ class SegmentStore:
         self.root = store_root.rstrip("/")
         self.snapshots = VersionedTable(spark, self.root, "snapshot")
         self.log_path = f"{self.root}/log"
+        self.exports = f"{self.root}/exports"
         self.outbox = f"{self.root}/outbox"
 
     def export_path(self, as_of: str) -> str:
-        return f"{self.root}/exports/as_of={as_of}"
+        return f"{self.exports}/as_of={as_of}"
+
+    def days(self, folder: str) -> list[str]:
+        """The run days that ``folder`` (the change log or the exports) has a partition for."""
+        return partition_values(self.spark, folder)
 
     def sync_path(self, as_of: str) -> str:
         return f"{self.root}/sync/as_of={as_of}"

@@ -14,6 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def partition_values(spark: SparkSession, folder: str) -> list[str]:
+    """What the names of the ``key=value`` folders in ``folder`` have after the first ``=``, sorted."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted(name.split("=", 1)[1] for name in names if "=" in name)
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
