@@ -100,6 +100,34 @@ def test_spread_rows_grow_the_trees_of_a_single_task(spark, monkeypatch):
     assert together.importances(3).sum() == pytest.approx(1) and together.importances(3)[2] < 0.1
 
 
+def test_a_level_of_spread_rows_takes_one_job_however_many_its_nodes(spark, monkeypatch):
+    rows = [(Vectors.dense(k % 7, k % 11, (k * k) % 13), int((k % 7) * (k % 11) % 3 == 1)) for k in range(600)]
+    train = spark.createDataFrame(rows, ["features", "label"]).persist()
+    monkeypatch.setattr(boosting, "PARTITION_ROWS", 150)
+    monkeypatch.setattr(boosting, "NODES_AT_ONCE", 1)
+    jobs = {}
+    for depth in (1, 4):
+        spark.sparkContext.setJobGroup(f"depth {depth}", "boosting")
+        trees = models.boosted_trees(max_depth=depth, n_trees=1).fit(train).trees
+        jobs[depth] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth {depth}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(trees[0]) > 9 and 0 < jobs[4] - jobs[1] <= 3
+
+
+def test_features_summed_together_have_the_sums_of_each():
+    rng = np.random.default_rng(4)
+    levels = np.eye(4)[rng.integers(0, 4, 200)]
+    x = np.column_stack([levels, rng.integers(0, 5, 200), levels[:, 0], rng.integers(0, 2, 200)])
+    bins = boosting.Bins([np.unique(column)[:-1] for column in x.T])
+    rows = boosting.TrainingRows(bins.codes(x), rng.integers(0, 2, 200), rng.normal(size=200)).grouped(bins)
+    assert len(rows.groups) < x.shape[1]
+    at, slopes = rng.integers(0, 3, 200), rows.derivatives()
+    expected = np.zeros((2, 3, bins.start[-1]))
+    for row, codes in enumerate(bins.codes(x)):
+        expected[:, at[row], codes] += slopes[:, row, None]
+    assert np.array_equal(rows.sums(slopes, np.arange(200), at, 3, bins.start[-1]), expected)
+
+
 def test_boosted_trees_match_the_accuracy_of_spark_ml(spark):
     from pyspark.ml.classification import GBTClassifier
 
