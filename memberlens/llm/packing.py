@@ -29,20 +29,27 @@ from memberlens.session import checkpoint_root
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose ids a Python worker remembers before it starts afresh.
+#: Words whose ids a Python worker remembers at most, and the length of a word worth remembering.
+#: Parts of words are only asked for when a word is new, so a tenth as many do.
 CACHED_WORDS = 1_000_000
+CACHED_LENGTH = 64
 
 
 class _Remembered(dict):
-    """A mapping that works out missing values and forgets all when it gets too large."""
+    """A mapping that works out missing values, never keeps those of long keys, and forgets those not asked for lately."""
 
-    def __init__(self, work_out):
-        self.work_out = work_out
+    def __init__(self, work_out, share: int = 1):
+        self.work_out, self.earlier, self.limit = work_out, {}, CACHED_WORDS // share
 
     def __missing__(self, key):
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[key] = value = self.work_out(key)
+        value = self.earlier.get(key)
+        if value is None:
+            value = self.work_out(key)
+        if len(key) <= CACHED_LENGTH:
+            if len(self) >= self.limit // 2:
+                self.earlier = dict(self)
+                self.clear()
+            self[key] = value
         return value
 
 
@@ -64,7 +71,7 @@ class WordIds:
         signs = [chr(c) for c in (*range(33, 127), *range(0xC0, 0x100)) if self.SIMPLE.fullmatch(chr(c))]
         normal, split = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.table = {ord(c): split(normal(c))[0][0] for c in signs}
-        self.pieces = _Remembered(self._piece)
+        self.pieces = _Remembered(self._piece, share=10)
         self.words = _Remembered(self._word)
 
     def _piece(self, piece: str) -> bytes:

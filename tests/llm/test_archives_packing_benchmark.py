@@ -89,3 +89,12 @@ def test_benchmark_passages_are_found_and_clean_documents_left(spark, docs, rows
     clean = decontamination.benchmark_matches(docs, benchmark)
     assert clean.where("size(items) = 0").count() == len(rows)
     assert decontamination.benchmark_matches(no_docs, benchmark).count() == 0
+
+
+def test_remembered_words_take_bounded_memory(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 10)
+    known = packing._Remembered(len)
+    assert [known["x" * n] for n in range(1, 26)] == list(range(1, 26))
+    assert len(known) + len(known.earlier) <= 10
+    held = set(known)
+    assert known["y" * 100_000] == 100_000 and set(known) == held
