@@ -1,6 +1,9 @@
 """Command-line parsing and session helpers."""
 
 import datetime as dt
+import time
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 
@@ -36,6 +39,19 @@ def test_package_ships_once_per_application(spark):
     assert rows[0][0] is True
 
 
+def test_jobs_that_start_together_ship_one_file():
+    files = []
+
+    def add(path):
+        time.sleep(0.05)
+        files.append(path)
+
+    job = SimpleNamespace(sparkContext=SimpleNamespace(applicationId="made-up-application", addPyFile=add))
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(session.ship_package, [job] * 8))
+    assert len(files) == 1
+
+
 def test_checkpoint_root_is_the_sessions_folder(spark):
     assert session.checkpoint_root(spark) == spark.sparkContext.getCheckpointDir().rstrip("/")
     assert session.work_dir(spark, "x") != session.work_dir(spark, "x")
