@@ -128,6 +128,24 @@ def test_features_summed_together_have_the_sums_of_each():
     assert np.array_equal(rows.sums(slopes, np.arange(200), at, 3, bins.start[-1]), expected)
 
 
+def test_levels_of_a_category_share_sums_with_other_features(spark):
+    rng = np.random.default_rng(6)
+    x = np.column_stack([np.eye(4)[rng.integers(0, 4, 3000)], rng.integers(0, 5, 3000), rng.integers(0, 9, 3000)])
+    edges = boosting.bin_edges(spark.createDataFrame([(row,) for row in x.tolist()], "values array<double>"), 16)
+    assert [list(ends) for ends in edges[:5]] == [[0]] * 4 + [[0, 1, 2, 3]]
+    bins = boosting.Bins(edges)
+    rows = boosting.TrainingRows(bins.codes(x), rng.integers(0, 2, 3000), rng.normal(size=3000)).grouped(bins)
+    # One pass over the rows instead of six.
+    assert len(rows.groups) == 3 and len(rows.crossed[0][1]) == 1
+    slopes = rows.derivatives()
+    for nodes in (2, 9, 2000):
+        at = rng.integers(0, nodes, 3000)
+        expected = np.zeros((2, nodes, bins.start[-1]))
+        for column in bins.codes(x).T:
+            np.add.at(expected, (slice(None), at, column), slopes)
+        assert np.array_equal(rows.sums(slopes, np.arange(3000), at, nodes, bins.start[-1]), expected)
+
+
 def test_boosted_trees_match_the_accuracy_of_spark_ml(spark):
     from pyspark.ml.classification import GBTClassifier
 
