@@ -146,6 +146,19 @@ def test_levels_of_a_category_share_sums_with_other_features(spark):
         assert np.array_equal(rows.sums(slopes, np.arange(3000), at, nodes, bins.start[-1]), expected)
 
 
+def test_features_of_many_bins_share_a_pass_over_many_rows():
+    rng = np.random.default_rng(7)
+    x = np.column_stack([rng.integers(0, 60, 5000), rng.integers(0, 50, 5000)])
+    bins = boosting.Bins([np.arange(59), np.arange(49)])
+    rows = boosting.TrainingRows(bins.codes(x), rng.integers(0, 2, 5000), rng.normal(size=5000)).grouped(bins)
+    assert len(rows.crossed[0][1]) == 1
+    slopes, at = rows.derivatives(), np.zeros(5000, np.int64)
+    expected = np.zeros((2, 1, 110))
+    for column in bins.codes(x).T:
+        np.add.at(expected, (slice(None), at, column), slopes)
+    assert np.array_equal(rows.sums(slopes, np.arange(5000), at, 1, 110), expected)
+
+
 def test_boosted_trees_match_the_accuracy_of_spark_ml(spark):
     from pyspark.ml.classification import GBTClassifier
 
