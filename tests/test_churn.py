@@ -159,6 +159,17 @@ def test_features_of_many_bins_share_a_pass_over_many_rows():
     assert np.array_equal(rows.sums(slopes, np.arange(5000), at, 1, 110), expected)
 
 
+def test_models_of_a_sweep_share_the_bins_of_their_rows(spark, monkeypatch):
+    rows = [("test" if k % 5 == 0 else "train", int(k % 7 > 3), Vectors.dense(k % 7, k % 11)) for k in range(200)]
+    features = spark.createDataFrame(rows, ["split", "label", "features"])
+    calls, edges = [], boosting.bin_edges
+    monkeypatch.setattr(boosting, "bin_edges", lambda *given: calls.append(1) or edges(*given))
+    found = models.sweep(features, "max_depth", (1, 2, 3), {"n_trees": 8})
+    assert len(calls) == 1
+    assert [(param, depth) for param, depth, _ in found] == [("max_depth", d) for d in (1.0, 2.0, 3.0)]
+    assert found[-1][2] == 1.0
+
+
 def test_boosted_trees_match_the_accuracy_of_spark_ml(spark):
     from pyspark.ml.classification import GBTClassifier
 
