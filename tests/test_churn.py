@@ -1,6 +1,7 @@
 """Churn cleaning, features, evaluation and models (customer rows are made up for the test)."""
 
 import io
+import threading
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -170,6 +171,28 @@ def test_models_of_a_sweep_share_the_bins_of_their_rows(spark, monkeypatch):
     assert found[-1][2] == 1.0
 
 
+def test_classifiers_of_a_fold_are_fitted_side_by_side(spark, monkeypatch):
+    from memberlens.plans import churn
+    table = spark.createDataFrame([(k, k % 2, "ab"[k // 2 % 2], float(k % 7)) for k in range(100)],
+                                  "CustomerID long, Churn int, Gender string, Tenure double")
+    together = threading.Barrier(3, timeout=60)
+
+    class Waiting:
+        def fit(self, train):
+            together.wait()
+            return self
+
+        def transform(self, df):
+            return df.withColumn("prediction", F.lit(1))
+
+    monkeypatch.setattr(churn, "cleaned", lambda *given: table)
+    for learner in ("logistic", "decision_tree", "boosted_trees"):
+        monkeypatch.setattr(models, learner, lambda *given: Waiting())
+    found = churn.churn_cross_validation(spark, "", parallelism=1).collect()
+    assert [r.model for r in found] == ["logistic", "tree", "boosted"] * 5
+    assert sum(r.rows for r in found) == 300
+
+
 def test_boosted_trees_match_the_accuracy_of_spark_ml(spark):
     from pyspark.ml.classification import GBTClassifier
 
