@@ -193,6 +193,15 @@ def test_classifiers_of_a_fold_are_fitted_side_by_side(spark, monkeypatch):
     assert sum(r.rows for r in found) == 300
 
 
+def test_workbooks_of_one_file_are_dealt_out_to_all_cores(spark, tmp_path):
+    from memberlens.plans import churn
+    (spark.range(40).selectExpr("concat('book', id) AS path", "timestamp '2021-01-01' AS modificationTime",
+                                "id AS length", "cast('x' AS binary) AS content")
+     .coalesce(1).write.parquet(str(tmp_path / "churn_workbooks.parquet")))
+    files = churn.workbook_files(spark, str(tmp_path))
+    assert files.count() == 40 and files.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_boosted_trees_match_the_accuracy_of_spark_ml(spark):
     from pyspark.ml.classification import GBTClassifier
 
