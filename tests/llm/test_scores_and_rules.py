@@ -82,20 +82,48 @@ def test_masked_model_prefers_held_out_text_to_shuffled_text():
     assert scores[0] > scores[1] + 1
 
 
+def test_rare_words_with_one_ending_are_told_apart_by_their_neighbours():
+    words = [f"w{k}" for k in range(60)]
+    texts = [" ".join(f"{w} red {a} sky {w} blue {b} sea" for w in words).encode()
+             for a, b in (("oaken", "golden"), ("quxoaken", "quxgolden")) for _ in range(20)]
+    vocabulary = language_model.Vocabulary([w.encode() for w in [*words, "red", "blue", "sky", "sea", "oaken", "golden"]])
+    net = language_model.new_network()
+    for _ in range(8):
+        language_model.train(net, *vocabulary.windows(texts)[:2])
+    for a, b in (("oaken", "golden"), ("quxoaken", "quxgolden")):
+        right, wrong = (language_model._forward(net, *vocabulary.windows([f"w1 red {w} sky w1".encode()])[:2])[2].sum()
+                        for w in (a, b))
+        assert right > wrong + 1
+
+
+def test_chances_of_all_tokens_sum_to_one_and_spell_every_word():
+    rng = np.random.default_rng(1)
+    net = language_model.new_network()
+    net["out"] = rng.standard_normal(net["out"].shape).astype(np.float32)
+    edges = [language_model.EDGE] * 2
+    total = 0
+    for every in np.array_split(np.arange(language_model.TOKENS), 16):
+        rows = np.array([[*edges, 5, token, 7, *edges] for token in every], np.uint16).ravel()
+        total += np.exp(language_model._forward(net, rows, 3 + 7 * np.arange(len(every)))[2], dtype=np.float64).sum()
+    assert total == pytest.approx(1, abs=1e-3)
+    vocabulary = language_model.Vocabulary([b"in", b"side", b"inner", b"sidewalk"])
+    words = [b"in", b"side", b"inside", b"i", b"n", b"\xff\x00", b"sidewalks", b"insidewalk"]
+    assert len({vocabulary.encode([w]) for w in words} | {vocabulary.encode([b"in", b"side"])}) == len(words) + 1
+
+
 @pytest.mark.parametrize("shared_words", [1_000_000, 30])
 def test_every_word_counts_by_its_share_of_its_class(docs, rows, monkeypatch, shared_words):
     monkeypatch.setattr(language_model, "SHARED_WORDS", shared_words)
-    # A network that finds all classes equally likely leaves only the words' own part to differ.
+    # A network that finds both ways of every decision equally likely leaves only their number to differ.
     flat = {k: np.zeros_like(v) for k, v in language_model.new_network().items()}
-    monkeypatch.setattr(language_model, "fit_network", lambda texts, vocabulary: flat)
+    monkeypatch.setattr(language_model, "fit_network", lambda texts: flat)
     texts = [(doc_id, (text or "").encode().lower().split()) for doc_id, text, *_ in rows]
     counts = Counter(w for _, words in texts for w in words)
-    frequent = sorted(counts, key=lambda w: (-counts[w], w))[:language_model.FREQUENT_WORDS]
-    classes = language_model.Vocabulary(frequent)
-    totals = Counter()
-    for word, n in counts.items():
-        totals[classes[word]] += n
-    expected = [(doc_id, len(words), sum(np.log(counts[w] / totals[classes[w]] / language_model.TOKENS) for w in words))
+    frequent = [w for w in sorted(counts, key=lambda w: (-counts[w], w)) if counts[w] * shared_words >= counts.total()]
+    vocabulary = language_model.Vocabulary(frequent)
+    _, near, _, far = language_model.decisions()
+    depth = np.count_nonzero(near, axis=1) + np.count_nonzero(far, axis=1)
+    expected = [(doc_id, len(words), sum(-np.log(2) * depth[np.frombuffer(vocabulary[w], "<u2")].sum() for w in words))
                 for doc_id, words in texts]
     found = language_model.pseudo_likelihood(docs).select("doc_id", "n_tokens", "log_likelihood").collect()
     assert Counter((i, n, round(p, 2)) for i, n, p in found) == Counter((i, n, round(p, 2)) for i, n, p in expected)
